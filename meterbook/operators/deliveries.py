@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.columns import file_name, pickup_date
-from meterbook.operators.joins import broadcast_if_small
+from meterbook.operators.joins import broadcast_if_small, broadcast_known_small
 
 _ORDER = ("landed_at", "source_file")
 
@@ -65,15 +65,31 @@ def current_files(manifest: DataFrame) -> DataFrame:
         F.col("current_landed_at").alias("landed_at"))
 
 
+# Largest number of landing paths pushed to the trip scan as a literal list.
+PUSHED_FILES_MAX = 5_000
+
+
 def attach_files(trips: DataFrame, files: DataFrame, with_month: bool = True) -> DataFrame:
     """Keep trip rows whose ``source_file`` is among ``files``; with
-    ``with_month`` the file's ``data_month`` is added.  ``files`` is joined by
-    a size-checked broadcast, so the trip side never shuffles."""
+    ``with_month`` the file's ``data_month`` is added.
+
+    When the file list is small it is also pushed to the trip scan as an
+    ``IN`` filter: landed rows are stored file by file, so Parquet row-group
+    statistics skip every other delivery.  ``files`` is then joined by a
+    size-checked broadcast, so the trip side never shuffles.
+    """
+    listed = files.select("source_file").limit(PUSHED_FILES_MAX + 1).collect()
+    small = len(listed) <= PUSHED_FILES_MAX
+    if small:
+        trips = trips.where(F.col("source_file").isin([r["source_file"] for r in listed]))
+
+    def side(df):
+        # the listed rows bound the side's size, so no second check is needed
+        return broadcast_known_small(df) if small else broadcast_if_small(df)
     if with_month:
-        side = broadcast_if_small(files.select("source_file", "data_month"))
-        return trips.join(side, "source_file", "inner").select(*trips.columns, "data_month")
-    side = broadcast_if_small(files.select("source_file"))
-    return trips.join(side, "source_file", "left_semi")
+        month = side(files.select("source_file", "data_month"))
+        return trips.join(month, "source_file", "inner").select(*trips.columns, "data_month")
+    return trips.join(side(files.select("source_file")), "source_file", "left_semi")
 
 
 def current_rows(trips: DataFrame, manifest: DataFrame, service: str | None = None,

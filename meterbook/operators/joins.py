@@ -22,6 +22,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
+def broadcast_known_small(df: DataFrame) -> DataFrame:
+    """Broadcast a side whose row count the caller has already bounded."""
+    return F.broadcast(df)
+
+
 def known_borough_zones(zones: DataFrame) -> DataFrame:
     """Zones whose borough is known: drops 'Unknown' and NULL boroughs.
 

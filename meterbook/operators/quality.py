@@ -121,37 +121,66 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def _failure_count(test: DataTest, df: DataFrame, zones: DataFrame) -> DataFrame:
-    """One-row frame with the number of failures of a test."""
-    c = F.col(test.column_name)
-    if test.check == "unique":
-        failing = check_unique(df.select(test.column_name), test.column_name)
-        return failing.agg(F.count(F.lit(1)).alias("failures"))
-    if test.check == "not_null":
-        return df.agg(F.count_if(c.isNull()).alias("failures"))
-    if test.check == "accepted_values":
-        failing = check_accepted_values(df.select(test.column_name), test.column_name,
-                                        ACCEPTED_PAYMENT_TYPES)
-        return failing.agg(F.count(F.lit(1)).alias("failures"))
-    if test.check == "relationships":
-        failing = check_relationships(df.select(test.column_name), test.column_name,
-                                      zones, "LocationID")
-        return failing.agg(F.count(F.lit(1)).alias("failures"))
-    raise ValueError(f"unknown check {test.check}")
+def _model_failures(df: DataFrame, tests: Sequence[DataTest], zones: DataFrame) -> DataFrame:
+    """Failure counts of every test on one model, one row per test.
+
+    Row-level checks (not_null, relationships, accepted_values) share one
+    aggregate over the model: zone ids are matched through broadcast left
+    joins that only flag rows, and accepted_values counts distinct bad
+    values.  Each unique check is one more aggregate keyed by its column, with
+    partial aggregation before the shuffle.
+    """
+    ids = broadcast_if_small(zones.select(F.col("LocationID").cast("bigint").alias("_id"))
+                             .where(F.col("_id").isNotNull()).distinct())
+    flagged = df
+    metrics = []
+    for i, t in enumerate(tests):
+        c = F.col(t.column_name)
+        if t.check == "not_null":
+            metrics.append(F.count_if(c.isNull()).alias(f"_m{i}"))
+        elif t.check == "accepted_values":
+            bad = F.when(c.isNotNull() & ~c.isin(list(ACCEPTED_PAYMENT_TYPES)), c)
+            metrics.append(F.count_distinct(bad).alias(f"_m{i}"))
+        elif t.check == "relationships":
+            hit = ids.select(F.col("_id").alias(f"_hit{i}"))
+            flagged = flagged.join(hit, c.cast("bigint") == F.col(f"_hit{i}"), "left")
+            metrics.append(F.count_if(c.isNotNull() & F.col(f"_hit{i}").isNull()).alias(f"_m{i}"))
+    parts = []
+    if metrics:
+        row = flagged.agg(*metrics)
+        for i, t in enumerate(tests):
+            if t.check != "unique":
+                parts.append(row.select(*_labels(t), F.col(f"_m{i}").cast("bigint").alias("failures")))
+    for t in tests:
+        if t.check == "unique":
+            failing = check_unique(df.select(t.column_name), t.column_name)
+            parts.append(failing.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+                         .select(*_labels(t), "failures"))
+        elif t.check not in ("not_null", "accepted_values", "relationships"):
+            raise ValueError(f"unknown check {t.check}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _labels(t: DataTest):
+    return (F.lit(t.model).alias("model"), F.lit(t.column_name).alias("column_name"),
+            F.lit(t.check).alias("check"), F.lit(t.severity).alias("severity"))
 
 
 def quality_report(models: dict[str, DataFrame], zones: DataFrame,
                    tests: Sequence[DataTest] = DECLARED_TESTS) -> DataFrame:
     """Run data tests and report (model, column_name, check, severity,
     failures, status); status is 'pass' with no failures, else the
-    severity.  Each test is a global aggregate of one row, so the report is
-    a union of small frames however large the models are."""
-    rows = None
+    severity.  Tests of one model share a pass over it, so each model is
+    read once (twice with a unique check) however many tests it has."""
+    by_model: dict[str, list[DataTest]] = {}
     for t in tests:
-        counted = _failure_count(t, models[t.model], zones).select(
-            F.lit(t.model).alias("model"), F.lit(t.column_name).alias("column_name"),
-            F.lit(t.check).alias("check"), F.lit(t.severity).alias("severity"),
-            F.col("failures").cast("bigint").alias("failures"))
+        by_model.setdefault(t.model, []).append(t)
+    rows = None
+    for model, model_tests in by_model.items():
+        counted = _model_failures(models[model], model_tests, zones)
         rows = counted if rows is None else rows.unionByName(counted)
     status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
     return rows.withColumn("status", status)

@@ -85,7 +85,7 @@ def load_months(manifest: DataFrame, service: str) -> list[_dt.date]:
 
 
 def organise_history(spark: SparkSession, raw: DataFrame, manifest: DataFrame, service: str,
-                     storage: Storage, parallel: int = 4) -> list[_dt.date]:
+                     storage: Storage, parallel: int = 8) -> list[_dt.date]:
     """Organise every load month of a service into its month folder.
 
     Months are independent, so their jobs are submitted concurrently.
@@ -182,7 +182,7 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, delivery, storage: Stora
 
 def backfill_months(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: DataFrame,
                     storage: Storage, zone_table: str = ZONE_TABLE,
-                    max_deliveries: int | None = None, parallel: int = 4) -> DataFrame | None:
+                    max_deliveries: int | None = None, parallel: int = 8) -> DataFrame | None:
     """Load every landed delivery in landing order, resuming after a stop.
 
     Each finished delivery is recorded in a ledger under the storage root;

@@ -25,7 +25,8 @@ from meterbook.operators.quality import (
     zone_relationship_violations,
 )
 from meterbook.operators.revenue import (
-    monthly_service_revenue as service_report, revenue_change,
+    monthly_service_revenue as service_report, monthly_zone_revenue as zone_report,
+    revenue_change,
 )
 from meterbook.operators.conform import rename_timestamps, tag_service
 from meterbook.plans import dashboards
@@ -36,7 +37,8 @@ from meterbook.plans.loads import (
     stage_models,
 )
 from meterbook.plans.models import (
-    combined_trip_records as combine, dim_zones as zone_dimension, organise_trips,
+    combined_trip_records as combine, dim_zones as zone_dimension, fact_trips as build_fact,
+    organise_trips,
     stg_green_tripdata as stage_green, stg_yellow_tripdata as stage_yellow,
 )
 from meterbook.sources.landing import read_table
@@ -257,6 +259,15 @@ def trips_for_days(spark: SparkSession, folder: str,
         *FACT_COLUMNS)
 
 
+def _mart(spark, folder) -> DataFrame:
+    """The monthly mart computed straight from the staged models, without
+    storing the fact table first."""
+    src = Sources.read(spark, folder)
+    fact = build_fact(stage_green(src.organised("green")), stage_yellow(src.organised("yellow")),
+                      zone_dimension(src.zones))
+    return zone_report(fact)
+
+
 def _models(spark, folder, job, run_tests=True):
     src = Sources.read(spark, folder)
     storage = Storage.fresh(spark, job)
@@ -271,8 +282,7 @@ def monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each borough and service's monthly total."""
-    mart = _models(spark, folder, "zone_revenue_change", run_tests=False).mart
-    return revenue_change(mart, ["revenue_zone", "service_type"]).select(
+    return revenue_change(_mart(spark, folder), ["revenue_zone", "service_type"]).select(
         "revenue_zone", "service_type", "revenue_month", "revenue_monthly_total_amount",
         "previous_total_amount", "revenue_change", "revenue_change_pct")
 
@@ -287,12 +297,11 @@ def _staged(spark, folder):
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The nine declared data tests with failure counts and status."""
-    build = _models(spark, folder, "quality_report", run_tests=False)
-    src = Sources.read(spark, folder)
-    models = {"stg_green_tripdata": spark.table("stg_green_tripdata"),
-              "stg_yellow_tripdata": spark.table("stg_yellow_tripdata"),
-              "dm_monthly_zone_revenue": build.mart}
-    return run_tests(models, src.zones)
+    src, staged = _staged(spark, folder)
+    fact = build_fact(staged["stg_green_tripdata"], staged["stg_yellow_tripdata"],
+                      zone_dimension(src.zones))
+    staged["dm_monthly_zone_revenue"] = zone_report(fact)
+    return run_tests(staged, src.zones)
 
 
 def check_unique_tripid(spark: SparkSession, folder: str) -> DataFrame:
@@ -315,8 +324,7 @@ def check_accepted_payment_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_mart_total_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Mart rows with a NULL monthly total (the error-level test)."""
-    mart = _models(spark, folder, "check_mart_total_not_null", run_tests=False).mart
-    return check_not_null(mart, "revenue_monthly_total_amount")
+    return check_not_null(_mart(spark, folder), "revenue_monthly_total_amount")
 
 
 def green_dedup_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,17 +361,9 @@ def refresh_fact_days(spark: SparkSession, folder: str,
 
 def dashboard_revenue_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard page one: monthly revenue overview per service."""
-    src = Sources.read(spark, folder)
-    storage = Storage.fresh(spark, "dashboard_revenue_overview")
-    build = build_models(spark, src.organised("green"), src.organised("yellow"), src.zones,
-                         storage, run_tests=False)
-    return dashboards.revenue_overview(build.mart)
+    return dashboards.revenue_overview(_mart(spark, folder))
 
 
 def dashboard_revenue_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard page two: monthly revenue detail per borough and service."""
-    src = Sources.read(spark, folder)
-    storage = Storage.fresh(spark, "dashboard_revenue_detail")
-    build = build_models(spark, src.organised("green"), src.organised("yellow"), src.zones,
-                         storage, run_tests=False)
-    return dashboards.revenue_detail(build.mart)
+    return dashboards.revenue_detail(_mart(spark, folder))

@@ -86,14 +86,15 @@ def write_day_partitioned(df: DataFrame, path: str, ts_col: str = "pickup_dateti
                           dynamic: bool = False) -> None:
     """Write ``df`` partitioned by the calendar date of ``ts_col``.
 
-    Rows are range-partitioned on (date, *cluster_by) before the write, so a
-    busy day is split over several tasks instead of landing in one, each
-    task writes the few days of its range, and sorting within tasks stores
-    rows clustered by ``cluster_by`` inside every day's files.
+    Rows are rebalanced on the date before the write: a hash exchange by day
+    that adaptive execution splits where a day is large and merges where
+    days are small, so a busy day is spread over several tasks, each task
+    writes few days, and no sampling pass is needed.  Sorting within tasks
+    stores rows clustered by ``cluster_by`` inside every day's files.
     """
     keys = ["pickup_date", *cluster_by]
     dated = with_pickup_date(df, ts_col) if "pickup_date" not in df.columns else df
-    laid_out = dated.repartitionByRange(*[F.col(k) for k in keys]).sortWithinPartitions(*keys)
+    laid_out = dated.hint("rebalance", "pickup_date").sortWithinPartitions(*keys)
     writer = laid_out.write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
