@@ -16,7 +16,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from meterbook.functions.columns import pickup_date
 from meterbook.functions.schemas import SERVICES, ZONE_SCHEMA
@@ -30,6 +29,7 @@ from meterbook.plans.models import (
     combined_trip_records, dim_zones, fact_trips, organise_trips, stg_green_tripdata,
     stg_yellow_tripdata,
 )
+from meterbook.sources.markers import list_markers, write_marker
 from meterbook.sources.storage import Storage
 from meterbook.sources.tables import (
     empty_days, has_files, materialize_table, materialize_view, overwrite_partitions,
@@ -97,15 +97,21 @@ def organise_history(spark: SparkSession, raw: DataFrame, manifest: DataFrame, s
     return months
 
 
+def build_trip_table(spark: SparkSession, storage: Storage, service: str) -> DataFrame:
+    """Replace a service's partitioned, clustered trip table with every
+    organised row of its history."""
+    path = storage.table_dir(f"{service}_tripdata")
+    write_partitioned_clustered(read_history(spark, storage.history_dir(service)), path)
+    return publish_partitioned(spark, f"{service}_tripdata", path)
+
+
 def rebuild_trip_table(spark: SparkSession, storage: Storage, service: str) -> DataFrame:
     """Register the external table over every organised month of a service
     and replace the partitioned, clustered trip table built from it."""
     external = f"external_{service}_tripdata"
     if not register_external(spark, external, storage.history_dir(service)):
         raise FileNotFoundError(f"no organised {service} files under {storage.history_dir(service)}")
-    path = storage.table_dir(f"{service}_tripdata")
-    write_partitioned_clustered(spark.table(external), path)
-    return publish_partitioned(spark, f"{service}_tripdata", path)
+    return build_trip_table(spark, storage, service)
 
 
 def build_trips_records(spark: SparkSession, green: DataFrame, yellow: DataFrame,
@@ -122,6 +128,33 @@ def build_daily_revenue(spark: SparkSession, trips_records: DataFrame, zones: Da
                              storage.table_dir(table))
 
 
+def rebuild_outputs(spark: SparkSession, storage: Storage,
+                    zone_table: str = ZONE_TABLE) -> DataFrame:
+    """Rebuild both trip tables, the combined records and the daily revenue
+    table from the organised history under ``storage``.
+
+    Both external tables are registered first; the three rebuilds read only
+    the organised history, so they are submitted concurrently.
+    """
+    for service in SERVICES:
+        if not register_external(spark, f"external_{service}_tripdata",
+                                 storage.history_dir(service)):
+            raise FileNotFoundError(f"no organised {service} files under "
+                                    f"{storage.history_dir(service)}")
+
+    def daily():
+        records = build_trips_records(spark, spark.table("external_green_tripdata"),
+                                      spark.table("external_yellow_tripdata"), storage)
+        return build_daily_revenue(spark, records, spark.table(zone_table), storage)
+
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        trip_tables = [pool.submit(build_trip_table, spark, storage, s) for s in SERVICES]
+        result = pool.submit(daily)
+        for f in trip_tables:
+            f.result()
+        return result.result()
+
+
 def load_month(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: DataFrame,
                year: int, month: int, storage: Storage,
                zone_table: str = ZONE_TABLE) -> DataFrame:
@@ -133,35 +166,24 @@ def load_month(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: Data
     row present.  A failing service raises before the daily table is
     touched, so it is left unchanged.
     """
-    for service in SERVICES:
-        organise_month(spark, raw[service], manifest, service, year, month, storage)
-    for service in SERVICES:
-        rebuild_trip_table(spark, storage, service)
-    records = build_trips_records(spark, spark.table("external_green_tripdata"),
-                                  spark.table("external_yellow_tripdata"), storage)
-    return build_daily_revenue(spark, records, spark.table(zone_table), storage)
+    with ThreadPoolExecutor(max_workers=len(SERVICES)) as pool:
+        done = [pool.submit(organise_month, spark, raw[s], manifest, s, year, month, storage)
+                for s in SERVICES]
+        for f in done:
+            f.result()
+    return rebuild_outputs(spark, storage, zone_table)
 
 
 # ---------------------------------------------------------------- backfill
 
-_LEDGER_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType()),
-    T.StructField("source_file", T.StringType()),
-    T.StructField("applied_at", T.TimestampNTZType()),
-])
-
-
 def applied_deliveries(spark: SparkSession, ledger: str) -> set[int]:
     """File ids the ledger records as finished."""
-    if not has_files(spark, ledger):
-        return set()
-    return {r["file_id"] for r in read_history(spark, ledger).select("file_id").distinct().collect()}
+    return {int(name.split("=", 1)[1]) for name in list_markers(spark, ledger)
+            if name.startswith("delivery=")}
 
 
-def _record(spark: SparkSession, ledger: str, file_id: int, source_file: str) -> None:
-    row = [(int(file_id), source_file, _dt.datetime.now())]
-    (spark.createDataFrame(row, _LEDGER_SCHEMA).coalesce(1)
-     .write.mode("overwrite").parquet(f"{ledger}/delivery={int(file_id)}"))
+def _record(spark: SparkSession, ledger: str, file_id: int) -> None:
+    write_marker(spark, ledger, f"delivery={int(file_id)}")
 
 
 def apply_delivery(spark: SparkSession, raw: DataFrame, delivery, storage: Storage) -> None:
@@ -209,17 +231,13 @@ def backfill_months(spark: SparkSession, raw: Mapping[str, DataFrame], manifest:
     def run_chain(chain):
         for d in chain:
             apply_delivery(spark, raw[d["service"]], d, storage)
-            _record(spark, ledger, d["file_id"], d["source_file"])
+            _record(spark, ledger, d["file_id"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(run_chain, chains.values()))
     if stop_early:
         return None
-    for service in SERVICES:
-        rebuild_trip_table(spark, storage, service)
-    records = build_trips_records(spark, spark.table("external_green_tripdata"),
-                                  spark.table("external_yellow_tripdata"), storage)
-    return build_daily_revenue(spark, records, spark.table(zone_table), storage)
+    return rebuild_outputs(spark, storage, zone_table)
 
 
 # ---------------------------------------------------------------- models
@@ -303,6 +321,25 @@ def rows_on_days(df: DataFrame, days: list, ts_col: str) -> DataFrame:
     return df.where(cond)
 
 
+def days_present(frames: Iterable[DataFrame], ts_col: str = "pickup_datetime") -> set:
+    """Distinct pickup dates (None for NULL) of the given rows, collected.
+
+    Days are calendar dates, so the set is small however many rows there are.
+    """
+    dated = None
+    for df in frames:
+        d = df.select(pickup_date(ts_col).alias("d"))
+        dated = d if dated is None else dated.unionByName(d)
+    return {r["d"] for r in dated.distinct().collect()}
+
+
+def fact_days(organised: Mapping[str, DataFrame]) -> set:
+    """Pickup dates the fact table has rows for, given the organised rows of
+    both services: every yellow row is staged, green rows need a vendor."""
+    return days_present([organised["yellow"],
+                         organised["green"].where(F.col("VendorID").isNotNull())])
+
+
 def refresh_fact_days(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: DataFrame,
                       seed: DataFrame, fact_path: str, source_file: str) -> list:
     """Refresh the day-partitioned fact table after one delivery landed.
@@ -333,8 +370,7 @@ def refresh_fact_days(spark: SparkSession, raw: Mapping[str, DataFrame], manifes
     fact = fact_trips(stg_green_tripdata(organised["green"]),
                       stg_yellow_tripdata(organised["yellow"]), dim_zones(seed))
     overwrite_partitions(fact, fact_path)
-    remaining = {r["d"] for r in fact.select(pickup_date("pickup_datetime").alias("d"))
-                 .distinct().collect()}
+    remaining = fact_days(organised)
     gone = [d for d in days if d not in remaining]
     empty_days(spark, fact, fact_path, gone)
     return days

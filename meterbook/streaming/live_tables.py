@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterbook.functions.columns import pickup_date
 from meterbook.functions.schemas import SERVICES
 from meterbook.operators.deliveries import current_deliveries, current_rows
-from meterbook.plans.loads import rows_on_days, touched_days
+from meterbook.plans.loads import days_present, fact_days, rows_on_days, touched_days
 from meterbook.plans.models import (
     combined_trip_records, dim_zones, fact_trips, organise_trips, stg_green_tripdata,
     stg_yellow_tripdata,
@@ -40,17 +39,26 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampNTZType()),
 ])
 
-# Builds the rows of a day-partitioned table from organised current rows
-# of both services restricted to the touched days.
-DayBuilder = Callable[[Mapping[str, DataFrame]], DataFrame]
+class DayBuilder:
+    """Builds the rows of a day-partitioned table from organised current rows
+    of both services restricted to the touched days, and names the days the
+    built table has rows for without building it."""
+
+    def __init__(self, build: Callable[[Mapping[str, DataFrame]], DataFrame],
+                 days: Callable[[Mapping[str, DataFrame]], set]):
+        self.build, self.days = build, days
+
+    def __call__(self, organised: Mapping[str, DataFrame]) -> DataFrame:
+        return self.build(organised)
 
 
 def daily_revenue_builder(zones: DataFrame) -> DayBuilder:
-    """Daily zone revenue over organised rows, named by ``zones``."""
+    """Daily zone revenue over organised rows, named by ``zones``; every
+    organised row's day has a revenue row."""
     def build(organised: Mapping[str, DataFrame]) -> DataFrame:
         return daily_zone_revenue(combined_trip_records(organised["green"],
                                                         organised["yellow"]), zones)
-    return build
+    return DayBuilder(build, lambda organised: days_present(organised.values()))
 
 
 def fact_builder(seed: DataFrame) -> DayBuilder:
@@ -60,7 +68,7 @@ def fact_builder(seed: DataFrame) -> DayBuilder:
     def build(organised: Mapping[str, DataFrame]) -> DataFrame:
         return fact_trips(stg_green_tripdata(organised["green"]),
                           stg_yellow_tripdata(organised["yellow"]), dim_zones(seed))
-    return build
+    return DayBuilder(build, fact_days)
 
 
 class LiveDayTable:
@@ -98,8 +106,7 @@ class LiveDayTable:
                 for s in SERVICES}
             rows = self.build(organised)
             overwrite_partitions(rows, self.path, self.ts_col)
-            remaining = {r["d"] for r in rows.select(pickup_date(self.ts_col).alias("d"))
-                         .distinct().collect()}
+            remaining = self.build.days(organised)
             empty_days(self.spark, rows, self.path, [d for d in days if d not in remaining])
         new.coalesce(1).write.mode("overwrite").parquet(f"{self.ledger}/batch={int(batch_id)}")
         if self.name and has_files(self.spark, self.path):
