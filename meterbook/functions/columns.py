@@ -75,6 +75,12 @@ def to_numeric(c) -> Column:
     return _col(c).try_cast(DECIMAL_SQL)
 
 
+def to_trip_timestamp(c) -> Column:
+    """Cast to a wall-clock trip time (``timestamp_ntz``); text that is not a
+    time becomes NULL."""
+    return _col(c).try_cast("timestamp_ntz")
+
+
 def payment_type_description(c) -> Column:
     """Describe a payment code; unknown codes and NULL give 'EMPTY'."""
     col = _col(c)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterbook.functions.columns import to_int_code
+from meterbook.functions.columns import to_int_code, to_trip_timestamp
 from meterbook.functions.schemas import TIMESTAMP_PREFIX
 
 
@@ -31,6 +31,8 @@ def _convert(col, source: T.DataType, target: T.DataType):
         return col
     if isinstance(target, T.IntegerType):
         return to_int_code(col)
+    if isinstance(target, T.TimestampNTZType):
+        return to_trip_timestamp(col)
     return col.try_cast(target) if isinstance(target, T.NumericType) else col.cast(target)
 
 

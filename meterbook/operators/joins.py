@@ -27,7 +27,7 @@ def broadcast_known_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def known_borough_zones(zones: DataFrame) -> DataFrame:
+def filter_known_borough(zones: DataFrame) -> DataFrame:
     """Zones whose borough is known: drops 'Unknown' and NULL boroughs.
 
     This filter must run before the trip join; applied after a left join it
@@ -43,7 +43,7 @@ def join_trip_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     filtered to known boroughs and joined twice with left joins, so trips
     with unknown or missing zones keep NULL boroughs.
     """
-    known = broadcast_if_small(known_borough_zones(zones)
+    known = broadcast_if_small(filter_known_borough(zones)
                                .select("locationid", "borough"))
     pu = known.select(F.col("locationid").alias("_pu_id"),
                       F.col("borough").alias("pickup_zone"))
