@@ -105,11 +105,6 @@ def current_rows(trips: DataFrame, manifest: DataFrame, service: str | None = No
     return attach_files(trips, files, with_month=with_month)
 
 
-def delivery_rows(trips: DataFrame, source_files) -> DataFrame:
-    """Trip rows of the given deliveries, current or not."""
-    return trips.where(F.col("source_file").isin(list(source_files)))
-
-
 def delivery_report(manifest: DataFrame, *trip_tables: DataFrame) -> DataFrame:
     """Per landed file name: the current delivery, the number of deliveries,
     and how many trip rows the current delivery keeps and the others

@@ -49,11 +49,3 @@ class Storage:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return cls(f"{base.rstrip('/')}/{job}-{stamp}-{uuid.uuid4().hex[:8]}")
 
-
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if set."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    return jdir.get() if jdir.isDefined() else None
