@@ -3,7 +3,7 @@ build, backfill and day refresh.
 
 Jobs read landed records (DataFrames carrying ``source_file``) and the
 landing manifest, write under a ``Storage`` root and register catalog
-tables.  Driver-side loops run only over small metadata (months, landed
+tables.  Loops on the Spark driver run only over small metadata (months, landed
 files), and every step inside them is a distributed Spark job.
 """
 
