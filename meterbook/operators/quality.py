@@ -197,3 +197,29 @@ def enforce(report: DataFrame) -> DataFrame:
         raise DataTestError(f"error-level data tests failed: {names}")
     spark = SparkSession.getActiveSession()
     return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+# Distance in miles beyond which a trip counts as implausible.
+IMPLAUSIBLE_MILES = 500.0
+
+
+def trip_anomalies(trips: DataFrame, max_miles: float = IMPLAUSIBLE_MILES) -> DataFrame:
+    """Count suspicious trips per service and pickup month.
+
+    Over organised trips: refunds (negative total), zero distance,
+    implausible distance, dropoff before pickup, trips over a day, missing
+    pickup time and pickups outside 2000-2099 (clock faults).  Each count is a
+    conditional sum in one aggregate, so the profile costs one pass.
+    """
+    pick, drop = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    seconds = F.timestamp_diff("SECOND", pick, drop)
+    year = F.year(pick)
+    return (trips.groupBy("service_type", "pickup_month").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.count_if(F.col("total_amount") < 0).alias("negative_total"),
+        F.count_if(F.col("trip_distance") == 0).alias("zero_distance"),
+        F.count_if(F.col("trip_distance") > max_miles).alias("implausible_distance"),
+        F.count_if(drop < pick).alias("dropoff_before_pickup"),
+        F.count_if(seconds > 86400).alias("over_one_day"),
+        F.count_if(pick.isNull()).alias("missing_pickup"),
+        F.count_if((year < 2000) | (year > 2099)).alias("clock_fault")))

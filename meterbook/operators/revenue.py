@@ -117,3 +117,15 @@ def revenue_change(monthly: DataFrame, keys: Sequence[str],
     pct = F.when(prev_d != 0, F.lit(100.0) * F.col("revenue_change").cast("double") / prev_d)
     return (out.withColumn("revenue_change", change)
             .withColumn("revenue_change_pct", pct))
+
+
+def hourly_zone_demand(fact: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup borough, service and hour of day over the
+    fact table, showing when demand peaks.  ``pickup_hour`` is NULL for trips
+    without a pickup time; sums are exact decimals."""
+    return (fact.groupBy("service_type", "pickup_zone",
+                         F.hour("pickup_datetime").alias("pickup_hour"))
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.sum("total_amount").cast(DECIMAL_SQL).alias("revenue_total_amount"),
+                 F.avg("total_amount").cast("double").alias("avg_total_amount"),
+                 F.avg("trip_distance").cast("double").alias("avg_trip_distance")))

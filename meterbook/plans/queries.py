@@ -22,11 +22,11 @@ from meterbook.operators.deliveries import (
 )
 from meterbook.operators.quality import (
     check_not_null, check_unique, payment_type_violations, quality_report as run_tests,
-    zone_relationship_violations,
+    trip_anomalies as anomaly_profile, zone_relationship_violations,
 )
 from meterbook.operators.revenue import (
-    monthly_service_revenue as service_report, monthly_zone_revenue as zone_report,
-    revenue_change,
+    hourly_zone_demand as hourly_demand, monthly_service_revenue as service_report,
+    monthly_zone_revenue as zone_report, revenue_change,
 )
 from meterbook.operators.conform import rename_timestamps, tag_service
 from meterbook.plans import dashboards
@@ -367,3 +367,20 @@ def dashboard_revenue_overview(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_revenue_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard page two: monthly revenue detail per borough and service."""
     return dashboards.revenue_detail(_mart(spark, folder))
+
+
+# ---------------------------------------------------------------- profiles
+
+def hourly_zone_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips and revenue per pickup borough, service and hour of day."""
+    src = Sources.read(spark, folder)
+    fact = build_fact(stage_green(src.organised("green")), stage_yellow(src.organised("yellow")),
+                      zone_dimension(src.zones))
+    return hourly_demand(fact)
+
+
+def trip_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspicious trips per service and pickup month over every current
+    organised trip of both services."""
+    src = Sources.read(spark, folder)
+    return anomaly_profile(combine(src.organised("green"), src.organised("yellow")))

@@ -380,6 +380,29 @@ INGEST_YELLOW_FILES = f"""WITH {CURRENT_FILES}
 SELECT * EXCLUDE (data_month) FROM {_organised('yellow', _YELLOW_CONVERTED, current=False)}"""
 
 
+HOURLY_ZONE_DEMAND = f"""{_FACT_CTES}
+SELECT service_type, pickup_zone, CAST(hour(pickup_datetime) AS INTEGER) AS pickup_hour,
+  CAST(count(*) AS BIGINT) AS trips,
+  CAST(sum(total_amount) AS DECIMAL(38,9)) AS revenue_total_amount,
+  CAST(avg(total_amount) AS DOUBLE) AS avg_total_amount,
+  CAST(avg(trip_distance) AS DOUBLE) AS avg_trip_distance
+FROM fact GROUP BY ALL"""
+
+TRIP_ANOMALIES = f"""{_ORGANISED_CTES},
+combined AS (SELECT {_COMBINED_COLUMNS} FROM og UNION ALL SELECT {_COMBINED_COLUMNS} FROM oy)
+SELECT service_type, pickup_month, CAST(count(*) AS BIGINT) AS trips,
+  CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS negative_total,
+  CAST(count(*) FILTER (WHERE trip_distance = 0) AS BIGINT) AS zero_distance,
+  CAST(count(*) FILTER (WHERE trip_distance > 500) AS BIGINT) AS implausible_distance,
+  CAST(count(*) FILTER (WHERE dropoff_datetime < pickup_datetime) AS BIGINT) AS dropoff_before_pickup,
+  CAST(count(*) FILTER (WHERE date_diff('second', pickup_datetime, dropoff_datetime) > 86400) AS BIGINT)
+    AS over_one_day,
+  CAST(count(*) FILTER (WHERE pickup_datetime IS NULL) AS BIGINT) AS missing_pickup,
+  CAST(count(*) FILTER (WHERE year(pickup_datetime) < 2000 OR year(pickup_datetime) > 2099) AS BIGINT)
+    AS clock_fault
+FROM combined GROUP BY ALL"""
+
+
 def all_queries() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -414,4 +437,6 @@ def all_queries() -> dict[str, str]:
         "green_dedup_collisions": GREEN_DEDUP_COLLISIONS,
         "extract_delta": EXTRACT_SINCE_INITIAL_MARK,
         "ingest_new_files": INGEST_YELLOW_FILES,
+        "hourly_zone_demand": HOURLY_ZONE_DEMAND,
+        "trip_anomalies": TRIP_ANOMALIES,
     }

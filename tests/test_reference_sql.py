@@ -46,6 +46,8 @@ JOBS = {
     "ingest_new_files": stream_jobs.ingest_new_files,
     "stream_daily_zone_revenue": stream_jobs.stream_daily_zone_revenue,
     "stream_fact_trips": stream_jobs.stream_fact_trips,
+    "hourly_zone_demand": queries.hourly_zone_demand,
+    "trip_anomalies": queries.trip_anomalies,
 }
 
 
@@ -85,7 +87,8 @@ def test_job_matches_reference_sql(spark, name):
 
 
 @pytest.mark.parametrize("name", ["stg_green_tripdata", "daily_zone_revenue", "stray_pickup_days",
-                                  "quality_report", "green_dedup_collisions"])
+                                  "quality_report", "green_dedup_collisions", "trip_anomalies",
+                                  "hourly_zone_demand"])
 def test_odd_rows_match_reference_sql(spark, name):
     folder = data_folder("odd")
     got = _bag(JOBS[name](spark, folder).collect())

@@ -105,3 +105,23 @@ def test_monthly_mart_adds_up_to_fact(spark, scratch_dir):
     assert build.fact.count() == (spark.table("stg_green_tripdata").count()
                                   + spark.table("stg_yellow_tripdata").count())
     assert len(build.report.collect()) == 9
+
+
+def test_hourly_demand_and_anomalies_match_brute_force(spark):
+    folder = data_folder("odd")
+    got = queries.trip_anomalies(spark, folder).toPandas()
+    trips = pd.concat([organise(current_rows(folder, s), s) for s in ("green", "yellow")])
+    assert got["trips"].sum() == len(trips)
+    assert got["negative_total"].sum() == (trips["total_amount"] < 0).sum()
+    assert got["zero_distance"].sum() == (trips["trip_distance"] == 0).sum()
+    assert got["implausible_distance"].sum() == (trips["trip_distance"] > 500).sum()
+    assert got["missing_pickup"].sum() == trips["pickup_datetime"].isna().sum()
+    before = trips["dropoff_datetime"] < trips["pickup_datetime"]
+    assert got["dropoff_before_pickup"].sum() == before.fillna(False).sum()
+    years = trips["pickup_datetime"].dt.year
+    assert got["clock_fault"].sum() == ((years < 2000) | (years > 2099)).fillna(False).sum()
+    demand = queries.hourly_zone_demand(spark, folder)
+    fact = queries.fact_trips(spark, folder)
+    assert demand.agg(F.sum("trips")).first()[0] == fact.count()
+    hours = {r[0] for r in demand.select("pickup_hour").distinct().collect()}
+    assert hours - {None} <= set(range(24))
