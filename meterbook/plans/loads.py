@@ -194,9 +194,9 @@ def apply_delivery(spark: SparkSession, raw: DataFrame, delivery, storage: Stora
     month = delivery["data_month"]
     target = storage.month_dir(delivery["service"], month.year, month.month)
     if organised.limit(1).count() == 0:
+        # a delivery without rows still replaces its predecessor's rows
         name = delivery["source_file"].rsplit("/", 1)[-1]
-        (organised.drop("source_file").limit(0).withColumn("source_file", F.lit(None).cast("string"))
-         .select(*organised.columns).coalesce(1).write.mode("overwrite")
+        (organised.limit(0).coalesce(1).write.mode("overwrite")
          .parquet(f"{target}/file_name={_escape(spark, name)}"))
         return
     replace_file_rows(organised, target)
