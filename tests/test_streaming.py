@@ -125,3 +125,47 @@ def test_live_fact_equals_batch(spark, scratch_dir):
     got = live.read().select(*FACT_COLUMNS)
     want = queries.fact_trips(spark, folder)
     assert _rows(got) == _rows(want)
+
+
+def test_live_table_survives_a_crash_between_write_and_ledger(spark, scratch_dir):
+    import pytest
+    from meterbook.sources import tables as table_io
+
+    folder = data_folder("sf0.001")
+    src = queries.Sources.read(spark, folder)
+    storage = Storage(scratch_dir)
+    zones = loads.load_zone_lookup(spark, src.zones, storage)
+    parts = _manifest_in_parts(src, os.path.join(scratch_dir, "staged"), 8)
+    feed = os.path.join(scratch_dir, "feed")
+    os.makedirs(feed)
+    _flat(feed, parts, len(parts))
+
+    class Crash(RuntimeError):
+        pass
+
+    class CrashingTable(LiveDayTable):
+        def apply(self, batch, batch_id):
+            if batch_id == 1:
+                # the table write of this batch happens, its ledger entry does not
+                original = table_io.overwrite_partitions
+
+                def write_then_crash(*args, **kwargs):
+                    original(*args, **kwargs)
+                    raise Crash("stopped after the table write")
+                import meterbook.streaming.live_tables as lt
+                lt.overwrite_partitions = write_then_crash
+                try:
+                    return super().apply(batch, batch_id)
+                finally:
+                    lt.overwrite_partitions = original
+            return super().apply(batch, batch_id)
+
+    args = (spark, src.raw, storage.table_dir("daily"), storage.state_dir("ledger"),
+            daily_revenue_builder(zones), "pickup_date")
+    with pytest.raises(Exception):
+        CrashingTable(*args).follow(feed, storage.state_dir("ckpt"), max_files_per_trigger=1)
+    live = LiveDayTable(*args)
+    live.follow(feed, storage.state_dir("ckpt"), max_files_per_trigger=1)
+    got = live.read().select(*DAILY_REVENUE_COLUMNS)
+    want = queries.daily_zone_revenue(spark, folder)
+    assert _rows(got) == _rows(want)
