@@ -259,7 +259,7 @@ def trips_for_days(spark: SparkSession, folder: str,
         *FACT_COLUMNS)
 
 
-def _mart(spark, folder) -> DataFrame:
+def monthly_mart(spark, folder) -> DataFrame:
     """The monthly mart computed straight from the staged models, without
     storing the fact table first."""
     src = Sources.read(spark, folder)
@@ -282,7 +282,7 @@ def monthly_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def zone_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each borough and service's monthly total."""
-    return revenue_change(_mart(spark, folder), ["revenue_zone", "service_type"]).select(
+    return revenue_change(monthly_mart(spark, folder), ["revenue_zone", "service_type"]).select(
         "revenue_zone", "service_type", "revenue_month", "revenue_monthly_total_amount",
         "previous_total_amount", "revenue_change", "revenue_change_pct")
 
@@ -324,7 +324,7 @@ def check_accepted_payment_types(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_mart_total_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Mart rows with a NULL monthly total (the error-level test)."""
-    return check_not_null(_mart(spark, folder), "revenue_monthly_total_amount")
+    return check_not_null(monthly_mart(spark, folder), "revenue_monthly_total_amount")
 
 
 def green_dedup_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -361,12 +361,12 @@ def refresh_fact_days(spark: SparkSession, folder: str,
 
 def dashboard_revenue_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard page one: monthly revenue overview per service."""
-    return dashboards.revenue_overview(_mart(spark, folder))
+    return dashboards.revenue_overview(monthly_mart(spark, folder))
 
 
 def dashboard_revenue_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard page two: monthly revenue detail per borough and service."""
-    return dashboards.revenue_detail(_mart(spark, folder))
+    return dashboards.revenue_detail(monthly_mart(spark, folder))
 
 
 # ---------------------------------------------------------------- profiles
