@@ -259,7 +259,7 @@ def trips_for_days(spark: SparkSession, folder: str,
         *FACT_COLUMNS)
 
 
-def monthly_mart(spark, folder) -> DataFrame:
+def monthly_mart(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly mart computed straight from the staged models, without
     storing the fact table first."""
     src = Sources.read(spark, folder)
