@@ -129,3 +129,21 @@ def hourly_zone_demand(fact: DataFrame) -> DataFrame:
                  F.sum("total_amount").cast(DECIMAL_SQL).alias("revenue_total_amount"),
                  F.avg("total_amount").cast("double").alias("avg_total_amount"),
                  F.avg("trip_distance").cast("double").alias("avg_trip_distance")))
+
+
+def zone_pair_flows(fact: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Trips, revenue, mean distance and median duration per service, month
+    and pickup/dropoff borough pair over the fact table.
+
+    The median is ``percentile_approx``: its sketch per group has bounded
+    size, so a borough pair holding a large share of the trips costs a fixed
+    amount of memory, and partial sketches merge before the shuffle.
+    """
+    minutes = F.timestamp_diff("SECOND", F.col("pickup_datetime"),
+                               F.col("dropoff_datetime")) / F.lit(60.0)
+    return (fact.groupBy("service_type", revenue_month("pickup_datetime").alias("revenue_month"),
+                         "pickup_zone", "dropoff_zone")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.sum("total_amount").cast(DECIMAL_SQL).alias("revenue_total_amount"),
+                 F.avg("trip_distance").cast("double").alias("avg_trip_distance"),
+                 F.percentile_approx(minutes, 0.5, accuracy).alias("median_duration_minutes")))

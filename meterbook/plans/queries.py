@@ -26,7 +26,7 @@ from meterbook.operators.quality import (
 )
 from meterbook.operators.revenue import (
     hourly_zone_demand as hourly_demand, monthly_service_revenue as service_report,
-    monthly_zone_revenue as zone_report, revenue_change,
+    monthly_zone_revenue as zone_report, revenue_change, zone_pair_flows as pair_flows,
 )
 from meterbook.operators.conform import rename_timestamps, tag_service
 from meterbook.plans import dashboards
@@ -384,3 +384,12 @@ def trip_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     organised trip of both services."""
     src = Sources.read(spark, folder)
     return anomaly_profile(combine(src.organised("green"), src.organised("yellow")))
+
+
+def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, revenue and median duration per pickup and dropoff borough
+    pair, service and month."""
+    src = Sources.read(spark, folder)
+    fact = build_fact(stage_green(src.organised("green")), stage_yellow(src.organised("yellow")),
+                      zone_dimension(src.zones))
+    return pair_flows(fact)

@@ -34,3 +34,27 @@ def test_detail_shares_sum_to_one_hundred(spark):
         if row.s is not None:
             assert abs(row.s - 100.0) < 1e-6
         assert row.r == 1
+
+
+def test_zone_pair_flows_match_brute_force(spark):
+    import math
+    fact = queries.fact_trips(spark, data_folder("sf0.001"))
+    flows = queries.zone_pair_flows(spark, data_folder("sf0.001")).collect()
+    assert sum(r.trips for r in flows) == fact.count()
+    rows = fact.select("service_type", "pickup_zone", "dropoff_zone", "pickup_datetime",
+                       "dropoff_datetime").collect()
+    groups = {}
+    for r in rows:
+        month = None if r.pickup_datetime is None else r.pickup_datetime.replace(
+            day=1, hour=0, minute=0, second=0, microsecond=0)
+        groups.setdefault((r.service_type, month, r.pickup_zone, r.dropoff_zone), []).append(
+            None if r.pickup_datetime is None or r.dropoff_datetime is None else
+            (r.dropoff_datetime - r.pickup_datetime).total_seconds() / 60.0)
+    for f in flows:
+        values = sorted(v for v in groups[(f.service_type, f.revenue_month, f.pickup_zone,
+                                           f.dropoff_zone)] if v is not None)
+        if not values:
+            assert f.median_duration_minutes is None
+            continue
+        # exact at this size: the smallest value whose rank reaches half the group
+        assert f.median_duration_minutes == values[max(0, math.ceil(0.5 * len(values)) - 1)]
