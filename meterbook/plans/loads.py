@@ -186,35 +186,50 @@ def _record(spark: SparkSession, ledger: str, file_id: int) -> None:
     write_marker(spark, ledger, f"delivery={int(file_id)}")
 
 
-def apply_delivery(spark: SparkSession, raw: DataFrame, delivery, storage: Storage) -> None:
-    """Organise one delivery and let it replace the rows of any earlier
-    delivery of the same file name in its month folder."""
-    rows = raw.where(F.col("source_file") == delivery["source_file"])
-    organised = organise_trips(rows, delivery["service"])
-    month = delivery["data_month"]
-    target = storage.month_dir(delivery["service"], month.year, month.month)
-    if organised.limit(1).count() == 0:
-        # a delivery without rows still replaces its predecessor's rows
-        name = delivery["source_file"].rsplit("/", 1)[-1]
-        (organised.limit(0).coalesce(1).write.mode("overwrite")
-         .parquet(f"{target}/file_name={_escape(spark, name)}"))
-        return
-    replace_file_rows(organised, target)
+def apply_deliveries(spark: SparkSession, raw: DataFrame, service: str, data_month,
+                     deliveries: list, storage: Storage) -> None:
+    """Apply deliveries of one service and load month, given in landing
+    order: each replaces the rows of any earlier delivery of the same file
+    name in the month folder.
+
+    Only the last delivery of each file name can survive, so those are
+    organised together in one job and written with a dynamic overwrite of
+    their file-name sub-folders; the end state equals applying them one by
+    one.  A surviving delivery without rows still empties its file name.
+    """
+    latest = {}
+    for d in deliveries:
+        latest[d["source_file"].rsplit("/", 1)[-1]] = d["source_file"]
+    paths = list(latest.values())
+    rows = raw.where(F.col("source_file").isin(paths))
+    organised = organise_trips(rows, service)
+    target = storage.month_dir(service, data_month.year, data_month.month)
+    present = {r["source_file"] for r in rows.select("source_file").distinct().collect()}
+    if present:
+        replace_file_rows(organised.where(F.col("source_file").isin(list(present))), target)
+    for name, path in latest.items():
+        if path not in present:
+            # a delivery without rows still replaces its predecessor's rows
+            (organised.limit(0).coalesce(1).write.mode("overwrite")
+             .parquet(f"{target}/file_name={_escape(spark, name)}"))
 
 
 def backfill_months(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: DataFrame,
                     storage: Storage, zone_table: str = ZONE_TABLE,
-                    max_deliveries: int | None = None, parallel: int = 8) -> DataFrame | None:
+                    max_deliveries: int | None = None, batch_size: int = 64,
+                    parallel: int = 8) -> DataFrame | None:
     """Load every landed delivery in landing order, resuming after a stop.
 
-    Each finished delivery is recorded in a ledger under the storage root;
-    a rerun skips recorded deliveries and continues with the first
-    unfinished one.  Deliveries of one service and month are applied in
-    landing order, so a later delivery of a file name replaces the earlier
-    one's rows; different months are independent and run concurrently.
-    ``max_deliveries`` ends the run early (the rest is left for the next
-    run), otherwise the trip tables, combined records and daily revenue are
-    rebuilt at the end and the daily table is returned.
+    Deliveries are taken in landing order in steps of ``batch_size``.  A
+    step groups its deliveries by service and load month; each group is one
+    Spark job (groups run concurrently), in which a later delivery of a file
+    name replaces the earlier one's rows.  Every finished delivery is then
+    recorded in a ledger under the storage root, so a rerun skips recorded
+    deliveries and continues with the first unfinished one, and repeating a
+    step after a crash rewrites the same folders.  ``max_deliveries`` ends
+    the run early (the rest is left for the next run); otherwise the trip
+    tables, combined records and daily revenue are rebuilt at the end and
+    the daily table is returned.
     """
     ledger = storage.state_dir("backfill_ledger")
     done = applied_deliveries(spark, ledger)
@@ -224,17 +239,18 @@ def backfill_months(spark: SparkSession, raw: Mapping[str, DataFrame], manifest:
     stop_early = max_deliveries is not None and len(todo) > max_deliveries
     if max_deliveries is not None:
         todo = todo[:max_deliveries]
-    chains: dict[tuple, list] = {}
-    for d in todo:
-        chains.setdefault((d["service"], d["data_month"]), []).append(d)
-
-    def run_chain(chain):
-        for d in chain:
-            apply_delivery(spark, raw[d["service"]], d, storage)
+    for start in range(0, len(todo), max(1, batch_size)):
+        step = todo[start:start + max(1, batch_size)]
+        groups: dict[tuple, list] = {}
+        for d in step:
+            groups.setdefault((d["service"], d["data_month"]), []).append(d)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            jobs = [pool.submit(apply_deliveries, spark, raw[service], service, month, ds, storage)
+                    for (service, month), ds in groups.items()]
+            for j in jobs:
+                j.result()
+        for d in step:
             _record(spark, ledger, d["file_id"])
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(run_chain, chains.values()))
     if stop_early:
         return None
     return rebuild_outputs(spark, storage, zone_table)
