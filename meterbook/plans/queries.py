@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.schemas import FACT_COLUMNS, SERVICES
 from meterbook.operators.dedup import dedup_collisions
 from meterbook.operators.deliveries import (
-    current_rows, delivery_report, stray_pickup_days as stray_days_of,
+    current_rows, delivery_report, manifest_as_of, stray_pickup_days as stray_days_of,
 )
 from meterbook.operators.quality import (
     check_not_null, check_unique, payment_type_violations, quality_report as run_tests,
@@ -345,12 +345,11 @@ def refresh_fact_days(spark: SparkSession, folder: str,
         last = src.manifest.orderBy(F.col("landed_at").desc(), F.col("source_file").desc()).first()
         source_file = last["source_file"]
     entry = src.manifest.where(F.col("source_file") == source_file).first()
-    from meterbook.operators.deliveries import manifest_as_of
     before = manifest_as_of(src.manifest, entry["landed_at"], source_file, inclusive=False)
     storage = Storage.fresh(spark, "refresh_fact_days")
     views = stage_models(spark, src.organised("green", before), src.organised("yellow", before),
                          src.zones)
-    fact = build_fact_table(spark, views, storage)
+    build_fact_table(spark, views, storage)
     run_refresh(spark, src.raw, src.manifest, src.zones, storage.table_dir("fact_trips"),
                 source_file)
     spark.catalog.refreshTable("fact_trips")

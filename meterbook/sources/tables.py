@@ -12,7 +12,6 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterbook.functions.columns import file_name, pickup_date
 

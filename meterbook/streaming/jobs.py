@@ -16,7 +16,9 @@ from meterbook.plans.loads import load_zone_lookup
 from meterbook.plans.queries import Sources
 from meterbook.sources.storage import Storage
 from meterbook.streaming.file_ingest import ingest_new_files as run_ingest
-from meterbook.streaming.incremental import MarkStore, extract_delta as run_extract
+from meterbook.streaming.incremental import (
+    MarkStore, deliveries_between, extract_delta as run_extract, extract_rows,
+)
 from meterbook.streaming.live_tables import LiveDayTable, daily_revenue_builder, fact_builder
 
 
@@ -32,7 +34,7 @@ def extract_delta(spark: SparkSession, folder: str, until: _dt.datetime | None =
     until = until or _dt.datetime.now().replace(microsecond=0)
     out = run_extract(spark, src.raw, src.manifest, until, marks, storage.output_dir("delta"))
     if out is None:
-        from meterbook.streaming.incremental import deliveries_between, extract_rows
+        # skipped run: no rows, with the extract's columns
         return extract_rows(src.raw, deliveries_between(src.manifest, until, until))
     return out
 
