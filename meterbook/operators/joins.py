@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest lookup, in rows, that is shipped whole to every task.  A zone
-# lookup has a few hundred rows and a delivery manifest one row per landed
-# file; anything larger is joined by shuffle instead.
-BROADCAST_MAX_ROWS = 200_000
+# lookup has a few hundred rows; a delivery list has one narrow row (a path
+# and a month) per landed file, so two million files stay in the low
+# hundreds of MB once hashed.  Anything larger is joined by shuffle instead.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
