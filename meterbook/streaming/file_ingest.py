@@ -18,13 +18,18 @@ from pyspark.sql import types as T
 from meterbook.functions.schemas import raw_schema
 from meterbook.plans.models import organise_trips
 
+# Files per micro-batch, so a large backlog is worked through in bounded steps.
+DEFAULT_FILES_PER_BATCH = 1000
+
 
 def organised_file_stream(spark: SparkSession, source_dir: str, service: str,
                           file_glob: str = "*.parquet",
                           schema: T.StructType | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH
+                          ) -> DataFrame:
     """A streaming DataFrame of organised rows of files landing in
-    ``source_dir``; rows without ``source_file`` get their file's path."""
+    ``source_dir``; rows without ``source_file`` get their file's path.
+    A backlog is taken at most ``max_files_per_trigger`` files per batch."""
     reader = (spark.readStream.schema(schema or raw_schema(service))
               .option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
@@ -37,7 +42,7 @@ def organised_file_stream(spark: SparkSession, source_dir: str, service: str,
 
 def ingest_new_files(spark: SparkSession, source_dir: str, dest: str, checkpoint: str,
                      service: str = "yellow", file_glob: str = "*.parquet",
-                     max_files_per_trigger: int | None = None,
+                     max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH,
                      max_batches: int | None = None) -> DataFrame:
     """Organise every file not yet processed and append it to ``dest``.
 

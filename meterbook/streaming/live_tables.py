@@ -113,8 +113,9 @@ class LiveDayTable:
             publish_partitioned(self.spark, self.name, self.path)
 
     def follow(self, manifest_dir: str, checkpoint: str, manifest_glob: str = "*.parquet",
-               max_files_per_trigger: int | None = None) -> None:
-        """Apply every manifest file landed in ``manifest_dir`` not yet seen."""
+               max_files_per_trigger: int | None = 100) -> None:
+        """Apply every manifest file landed in ``manifest_dir`` not yet seen,
+        at most ``max_files_per_trigger`` manifest files per micro-batch."""
         reader = (self.spark.readStream.schema(MANIFEST_SCHEMA)
                   .option("pathGlobFilter", manifest_glob))
         if max_files_per_trigger:
