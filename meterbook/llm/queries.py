@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from meterbook.llm import minhash
+from meterbook.llm import decontaminate, minhash, mixing
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +15,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return minhash.near_duplicates(table(spark, folder, "documents"), shingle_words=4)
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that ten-word windows of benchmark items cover, and a digest of those items."""
+    found = decontaminate.benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document."""
+    return mixing.mix(table(spark, folder, "documents"))

@@ -92,21 +92,28 @@ def word_hashes(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.nd
     return mix64((sums[ends] - sums[starts]) * inverse[starts]), firsts
 
 
+def words_left(firsts: np.ndarray) -> np.ndarray:
+    """For every word, how many words its text has from there on."""
+    return np.repeat(firsts[1:], np.diff(firsts)) - np.arange(firsts[-1])
+
+
+def run_hashes(words: np.ndarray, left: np.ndarray, size: int) -> np.ndarray:
+    """For every word, a hash of the ``size`` words from there on, or of those left in its text."""
+    total = np.minimum(left, size).astype(np.uint64)
+    for k in range(min(size, len(words))):
+        term = words[k:] * np.uint64(pow(BASE, k + 1, 2**64))
+        term[left[:len(term)] <= k] = 0
+        total[:len(term)] += term
+    return mix64(total)
+
+
 def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every run of ``size`` words of a text, and each text's first run.
 
     A text with fewer words has one run, its whole word sequence; one without words has none.
     """
-    counts = np.diff(firsts)
-    left = np.repeat(firsts[1:], counts) - np.arange(len(words))  # words from here to the end of the text
-    total = np.zeros(len(words), np.uint64)
-    for k in range(size):
-        term = words[k:] * np.uint64(pow(BASE, k + 1, 2**64))
-        if k:
-            term[left[:len(term)] <= k] = 0
-        total[:len(term)] += term
-    total += np.minimum(left, size).astype(np.uint64)
+    left = words_left(firsts)
     valid = left >= size
+    counts = np.diff(firsts)
     valid[firsts[:-1][(counts > 0) & (counts < size)]] = True
-    begins = np.concatenate([[0], np.cumsum(valid)])
-    return mix64(total[valid]), begins[firsts]
+    return run_hashes(words, left, size)[valid], np.concatenate([[0], np.cumsum(valid)])[firsts]
