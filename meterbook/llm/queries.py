@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, minhash, mixing
+from meterbook.llm import decontaminate, minhash, mixing, tokens
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +30,12 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of one and a half times the corpus takes from each document."""
     return mixing.mix(table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds 512 tokens.
+
+    ``tokenizers`` is the folder of byte_bpe_50k.json, by default that in TOKENIZER_DIR.
+    """
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return tokens.token_counts(table(spark, folder, "documents"), file).withColumn("over_limit", F.col("n_tokens") > 512)
