@@ -21,30 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.text import ALPHANUMERIC, run_hashes, shingle_hashes, slices, word_hashes, words_left
+from meterbook.llm.text import ALPHANUMERIC, Lookup, run_hashes, shingle_hashes, slices, word_hashes, words_left
 
 BLOCK_BYTES = 4 << 20
 SHINGLE = 3
 SPAN = pa.struct([("first", pa.int64()), ("end", pa.int64())])
 
 
-class Lookup:
-    """Finds which of many hashes are among a few sorted ones."""
-
-    def __init__(self, keys: np.ndarray) -> None:
-        self.keys = keys
-        self.coarse = np.zeros(1 << 20, bool)
-        self.coarse[keys >> np.uint64(44)] = True
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of the hashes that are among the keys, and the key of each."""
-        at = np.flatnonzero(self.coarse[hashes >> np.uint64(44)])
-        key = np.searchsorted(self.keys, hashes[at])
-        key[key == len(self.keys)] = 0
-        same = self.keys[key] == hashes[at] if len(self.keys) else np.zeros(len(at), bool)
-        return at[same], key[same]
-
-
 class Windows:
     """The distinct windows of a block of items, and the items that each comes from."""
 

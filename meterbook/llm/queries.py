@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, minhash, mixing, tokens
+from meterbook.llm import decontaminate, minhash, mixing, tokens, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,3 +39,18 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
     """
     file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return tokens.token_counts(table(spark, folder, "documents"), file).withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def learning_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of the four fifths of the documents that classifiers may learn from."""
+    return table(spark, folder, "labels").where(~held_out())
+
+
+def held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labels that aren't held out."""
+    scores = toxicity.toxicity(table(spark, folder, "documents"), learning_labels(spark, folder))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -86,10 +86,15 @@ def word_spans(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.nda
 def word_hashes(texts: pa.Array, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word, and each text's first word (one more entry than texts)."""
     data, starts, ends, firsts = word_spans(texts, in_word)
+    return span_hashes(data, starts, ends), firsts
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of every span."""
     powers, inverse = _power_tables(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_values[data] * powers[:len(data)], out=sums[1:])
-    return mix64((sums[ends] - sums[starts]) * inverse[starts]), firsts
+    return mix64((sums[ends] - sums[starts]) * inverse[starts])
 
 
 def words_left(firsts: np.ndarray) -> np.ndarray:
@@ -117,3 +122,20 @@ def shingle_hashes(words: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np
     counts = np.diff(firsts)
     valid[firsts[:-1][(counts > 0) & (counts < size)]] = True
     return run_hashes(words, left, size)[valid], np.concatenate([[0], np.cumsum(valid)])[firsts]
+
+
+class Lookup:
+    """Finds which of many hashes are among a few sorted ones."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.keys = keys
+        self.coarse = np.zeros(1 << 20, bool)
+        self.coarse[keys >> np.uint64(44)] = True
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the hashes that are among the keys, and the key of each."""
+        at = np.flatnonzero(self.coarse[hashes >> np.uint64(44)])
+        key = np.searchsorted(self.keys, hashes[at])
+        key[key == len(self.keys)] = 0
+        same = self.keys[key] == hashes[at] if len(self.keys) else np.zeros(len(at), bool)
+        return at[same], key[same]
