@@ -233,7 +233,7 @@ def learn(labelled: DataFrame, model: np.ndarray) -> Rules:
         return Rules(np.zeros(0, np.uint64), np.zeros(0), 0.5 / (n_clean + 1))
     least = max(2, 0.002 * n_toxic)
     counts = found.groupBy("feature").agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-    telling = checkpointed(counts.where((F.col("t") >= least) & (F.col("t") / n_toxic > 20 * F.col("c") / max(1, n_clean))))
+    telling = checkpointed(counts.where((F.col("t") >= least) & (F.col("t") / n_toxic > 40 * F.col("c") / max(1, n_clean))))
     clean = {f: c for f, c in telling.select("feature", "c").collect()}
     texts = defaultdict(list)
     for text, feature in found.where("toxic = 1").join(telling, "feature").select("id", "feature").collect():
