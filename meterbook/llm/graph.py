@@ -2,22 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows, stored in the session's checkpoint folder, so that lost executors cost no recomputation.
-
-    Spark takes the folder from ``spark.checkpoint.dir``.  Where that is unset, as in
-    a local session, a new temporary folder is used.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="checkpoints-"))
-    return df.checkpoint()
+from meterbook.llm.storage import checkpointed
 
 
 def components(links: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meterbook.llm.graph import checkpointed, components
+from meterbook.llm.graph import components
+from meterbook.llm.storage import checkpointed
 from meterbook.llm.text import SPACED, mix64, shingle_hashes, slices, word_hashes
 
 BANDS, ROWS = 25, 5

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meterbook.llm.graph import checkpointed
+from meterbook.llm.storage import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHARD_WORDS = 1 << 20

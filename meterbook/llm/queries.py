@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, minhash, mixing, tokens, toxicity
+from meterbook.llm import decontaminate, minhash, mixing, passages, tokens, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels that aren't held out."""
     scores = toxicity.toxicity(table(spark, folder, "documents"), learning_labels(spark, folder))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that documents repeat from earlier ones."""
+    return passages.repeated_passages(table(spark, folder, "documents"))

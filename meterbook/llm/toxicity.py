@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterbook.llm.graph import checkpointed
+from meterbook.llm.storage import checkpointed
 from meterbook.llm.text import ALPHANUMERIC, SPACED, Lookup, slices, span_hashes, word_spans
 
 #: Letters of the character model; everything else is a word's edge.  Capitals are read as small letters.
