@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, minhash, mixing, passages, tokens, toxicity
+from meterbook.llm import decontaminate, minhash, mixing, passages, tokens, toxicity, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of fifty words or more that documents repeat from earlier ones."""
     return passages.repeated_passages(table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95."""
+    return vectors.near_duplicates(table(spark, folder, "embeddings"))
