@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, minhash, mixing, passages, tokens, toxicity, vectors
+from meterbook.llm import decontaminate, html, minhash, mixing, passages, tokens, toxicity, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,8 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.95."""
     return vectors.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def article_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page and its length in characters."""
+    return html.page_texts(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
