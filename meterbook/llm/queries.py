@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, html, minhash, mixing, passages, tokens, toxicity, vectors
+from meterbook.llm import decontaminate, html, minhash, mixing, passages, scoring, tokens, toxicity, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,8 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page and its length in characters."""
     return html.page_texts(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
+    """How well word pairs of the whole corpus predict each document."""
+    return scoring.backoff_scores(table(spark, folder, "documents"))
