@@ -29,7 +29,8 @@ from meterbook.llm.storage import checkpointed
 SHARD, MOST_SHARDS, SAMPLE = 400, 4096, 20_000
 CELL = 2048
 NEAR, FAR, CANDIDATES, ALPHA = 16, 6, 48, 1.2
-BEAM = 12
+#: Best vectors that a search goes on from, and vectors that are searched for at once.
+BEAM, QUERIES = 12, 128
 AUDITED, RECALL = 200, 0.97
 
 
@@ -88,34 +89,39 @@ def neighbours(vectors: np.ndarray) -> np.ndarray:
 
 def in_range(vectors: np.ndarray, graph: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (searched vector, found vector) that are at least that similar, by search from the medoid."""
-    n = len(vectors)
     medoid = int((vectors @ vectors.mean(0)).argmax())
-    seen = np.zeros(n * n, bool)
-    best = np.full((n, BEAM), -np.inf)
-    query, node = np.arange(n), np.full(n, medoid)
+    found = [_search_from(medoid, vectors[at:at + QUERIES], vectors, graph, similarity) for at in range(0, len(vectors), QUERIES)]
+    return np.concatenate([q + k * QUERIES for k, (q, _) in enumerate(found)]), np.concatenate([v for _, v in found])
+
+
+def _search_from(start: int, wanted: np.ndarray, vectors: np.ndarray, graph: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    n = len(vectors)
+    seen = np.zeros(len(wanted) * n, bool)
+    best = np.full((len(wanted), BEAM), -np.inf)
+    query, node = np.arange(len(wanted)), np.full(len(wanted), start)
     found: list[np.ndarray] = []
     while len(query):
         pair = query * n + node
         seen[pair] = True
-        alike = np.concatenate([np.einsum("ij,ij->i", vectors[query[k:k + 65536]], vectors[node[k:k + 65536]]) for k in range(0, len(query), 65536)])
+        alike = np.concatenate([np.einsum("ij,ij->i", wanted[query[k:k + 16384]], vectors[node[k:k + 16384]]) for k in range(0, len(query), 16384)])
         found.append(pair[alike >= similarity])
         # A step goes on from what is in range and from what is among the best so far.
         better = np.flatnonzero(alike > best[query, -1])
         better = better[np.lexsort((-alike[better], query[better]))]
         rank = np.arange(len(better)) - np.searchsorted(query[better], query[better])
         better, rank = better[rank < BEAM], rank[rank < BEAM]
-        fresh = np.full((n, BEAM), -np.inf)
+        fresh = np.full(best.shape, -np.inf)
         fresh[query[better], rank] = alike[better]
         best = -np.sort(-np.concatenate([best, fresh], axis=1), axis=1)[:, :BEAM]
         on = (alike >= similarity) | (alike >= best[query, -1])
-        query = np.repeat(query[on], graph.shape[1])
-        node = graph[node[on]].ravel()
-        next_ = np.zeros(n * n, bool)
-        next_[(query * n + node)[node >= 0]] = True
-        next_ &= ~seen
-        pair = np.flatnonzero(next_)
+        ahead = np.zeros(len(seen), bool)
+        for k in range(graph.shape[1]):
+            near = graph[node[on], k]
+            ahead[(query[on] * n + near)[near >= 0]] = True
+        ahead &= ~seen
+        pair = np.flatnonzero(ahead)
         query, node = pair // n, pair % n
-    pairs = np.concatenate(found) if found else np.zeros(0, np.int64)
+    pairs = np.concatenate(found)
     return pairs // n, pairs % n
 
 
