@@ -117,12 +117,24 @@ def file_name(c) -> Column:
     return F.substring_index(_col(c), "/", -1)
 
 
+# Values below this are summed as decimals; eleven orders of magnitude remain for their sum.
+EXACT_LIMIT = 1e9
+
+
 def exact_sum(c) -> Column:
-    """Order-independent sum of a double column: accumulated as decimal(38,9)
-    and returned as double."""
-    return F.sum(to_numeric(c)).cast("double")
+    """Sum of a double column that doesn't depend on the order of its rows.
+
+    Values are summed as decimal(38,18).  Larger ones than money amounts take, which
+    that type couldn't hold in any number, are added as doubles.  NaN counts as missing.
+    """
+    value = F.when(~F.isnan(_col(c)), _col(c))
+    exact = F.abs(value) < EXACT_LIMIT
+    usual = F.sum(F.when(exact, value).cast("decimal(38,18)")).cast("double")
+    large = F.sum(F.when(~exact, value))
+    return F.when(usual.isNull() & large.isNull(), None).otherwise(
+        F.coalesce(usual, F.lit(0.0)) + F.coalesce(large, F.lit(0.0)))
 
 
 def exact_avg(c) -> Column:
-    """Order-independent mean of the non-NULL values of a double column."""
-    return F.avg(to_numeric(c)).cast("double")
+    """Mean of the values that `exact_sum` adds up."""
+    return exact_sum(c) / F.nullif(F.count(F.when(~F.isnan(_col(c)), _col(c))), F.lit(0))

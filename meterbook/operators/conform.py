@@ -42,18 +42,19 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     Declared columns come first, in declared order, converted where their
     stored type differs (codes truncate to int, NaN and out-of-range values
     become NULL); declared columns the file lacks are added as NULL, and
-    columns the declaration does not know are kept after them.
+    columns the declaration does not know are kept after them.  Files spell
+    some names in different cases, so case does not count.
     """
-    present = {f.name: f.dataType for f in df.schema.fields}
+    present = {f.name.lower(): f for f in df.schema.fields}
     cols = []
     for field in schema.fields:
-        if field.name in present:
-            cols.append(_convert(F.col(field.name), present[field.name],
-                                 field.dataType).alias(field.name))
+        stored = present.get(field.name.lower())
+        if stored:
+            cols.append(_convert(F.col(stored.name), stored.dataType, field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    declared = set(schema.fieldNames())
-    cols += [F.col(c) for c in df.columns if c not in declared]
+    declared = {name.lower() for name in schema.fieldNames()}
+    cols += [F.col(c) for c in df.columns if c.lower() not in declared]
     return df.select(*cols)
 
 

@@ -3,7 +3,7 @@
 A file name can land more than once; the latest-landed delivery of each name
 is current (ties go to the greater landing path).  Only current deliveries'
 rows feed the loads.  The manifest has one row per landed file, so every
-table here is small and is joined to trips by a size-checked broadcast.
+table here is small beside the trips; Spark broadcasts those that fit.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterbook.functions.columns import file_name, pickup_date
-from meterbook.operators.joins import broadcast_if_small, broadcast_known_small
 
 _ORDER = ("landed_at", "source_file")
 
@@ -65,31 +64,20 @@ def current_files(manifest: DataFrame) -> DataFrame:
         F.col("current_landed_at").alias("landed_at"))
 
 
-# Largest number of landing paths pushed to the trip scan as a literal list.
-PUSHED_FILES_MAX = 5_000
-
-
 def attach_files(trips: DataFrame, files: DataFrame, with_month: bool = True) -> DataFrame:
     """Keep trip rows whose ``source_file`` is among ``files``; with
     ``with_month`` the file's ``data_month`` is added.
 
-    When the file list is small it is also pushed to the trip scan as an
-    ``IN`` filter: landed rows are stored file by file, so Parquet row-group
-    statistics skip every other delivery.  ``files`` is then joined by a
-    size-checked broadcast, so the trip side never shuffles.
+    The smallest and largest landing path are pushed to the trip scan: landed
+    rows are stored file by file and paths begin with the landing date, so
+    Parquet statistics skip row groups outside that range.
     """
-    listed = files.select("source_file").limit(PUSHED_FILES_MAX + 1).collect()
-    small = len(listed) <= PUSHED_FILES_MAX
-    if small:
-        trips = trips.where(F.col("source_file").isin([r["source_file"] for r in listed]))
-
-    def side(df):
-        # the listed rows bound the side's size, so no second check is needed
-        return broadcast_known_small(df) if small else broadcast_if_small(df)
+    first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
+    trips = trips.where(F.col("source_file").between(F.lit(first), F.lit(last)))
     if with_month:
-        month = side(files.select("source_file", "data_month"))
+        month = files.select("source_file", "data_month")
         return trips.join(month, "source_file", "inner").select(*trips.columns, "data_month")
-    return trips.join(side(files.select("source_file")), "source_file", "left_semi")
+    return trips.join(files.select("source_file"), "source_file", "left_semi")
 
 
 def current_rows(trips: DataFrame, manifest: DataFrame, service: str | None = None,
@@ -121,8 +109,7 @@ def delivery_report(manifest: DataFrame, *trip_tables: DataFrame) -> DataFrame:
     cur = current_deliveries(manifest)
     named = with_file_name(manifest).select("service", "file_name", "source_file")
     counted = named.join(per_path, "source_file", "left")
-    keyed = counted.join(broadcast_if_small(cur.select(
-        "service", "file_name", "current_source_file")), ["service", "file_name"])
+    keyed = counted.join(cur.select("service", "file_name", "current_source_file"), ["service", "file_name"])
     is_cur = F.col("source_file") == F.col("current_source_file")
     sums = keyed.groupBy("service", "file_name").agg(
         F.coalesce(F.sum(F.when(is_cur, F.col("_n"))), F.lit(0)).cast("bigint").alias("current_rows"),

@@ -1,33 +1,10 @@
-"""Zone joins and the size-checked broadcast they rely on."""
+"""Zone joins.  Spark broadcasts the zones if their size in bytes allows it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup, in rows, that is shipped whole to every task.  A zone
-# lookup has a few hundred rows; a delivery list has one narrow row (a path
-# and a month) per landed file, so two million files stay in the low
-# hundreds of MB once hashed.  Anything larger is joined by shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large; beyond the bound the join falls back to
-    Spark's own choice (sort-merge or adaptive broadcast at runtime).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def broadcast_known_small(df: DataFrame) -> DataFrame:
-    """Broadcast a side whose row count the caller has already bounded."""
-    return F.broadcast(df)
-
-
 def filter_known_borough(zones: DataFrame) -> DataFrame:
     """Zones whose borough is known: drops 'Unknown' and NULL boroughs.
 
@@ -44,8 +21,7 @@ def join_trip_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     filtered to known boroughs and joined twice with left joins, so trips
     with unknown or missing zones keep NULL boroughs.
     """
-    known = broadcast_if_small(filter_known_borough(zones)
-                               .select("locationid", "borough"))
+    known = filter_known_borough(zones).select("locationid", "borough")
     pu = known.select(F.col("locationid").alias("_pu_id"),
                       F.col("borough").alias("pickup_zone"))
     do = known.select(F.col("locationid").alias("_do_id"),
@@ -59,9 +35,6 @@ def join_trip_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def join_revenue_zones(daily: DataFrame, zones: DataFrame) -> DataFrame:
     """Name aggregated revenue rows by zone: ``Zone`` as ``pickup_zone`` and
     ``Borough``, from the unfiltered zone table, NULL when unmatched."""
-    names = broadcast_if_small(zones.select(
-        F.col("LocationID").alias("_zone_id"),
-        F.col("Zone").alias("pickup_zone"),
-        F.col("Borough")))
+    names = zones.select(F.col("LocationID").alias("_zone_id"), F.col("Zone").alias("pickup_zone"), F.col("Borough"))
     return (daily.join(names, daily["revenue_zoneId"] == names["_zone_id"], "left")
             .drop("_zone_id"))

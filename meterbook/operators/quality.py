@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterbook.functions.schemas import ACCEPTED_PAYMENT_TYPES
-from meterbook.operators.joins import broadcast_if_small
 
 
 class DataTestError(RuntimeError):
@@ -38,7 +37,7 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 def check_relationships(df: DataFrame, column: str, parent: DataFrame,
                         field: str) -> DataFrame:
     """Rows whose non-NULL value matches no ``parent.field`` value."""
-    keys = broadcast_if_small(parent.select(F.col(field).alias("_parent_key")).distinct())
+    keys = parent.select(F.col(field).alias("_parent_key")).distinct()
     return (df.where(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
 
@@ -59,7 +58,7 @@ def zone_relationship_violations(models: dict[str, DataFrame], zones: DataFrame,
     Both columns of a model are unpivoted into one pass, anti-joined against
     the broadcast lookup ids and counted with a partial aggregate.
     """
-    ids = broadcast_if_small(zones.select(F.col("LocationID").cast("bigint").alias("_zone_id"))
+    ids = (zones.select(F.col("LocationID").cast("bigint").alias("_zone_id"))
                              .distinct())
     parts = []
     for model, df in models.items():
@@ -130,8 +129,8 @@ def _model_failures(df: DataFrame, tests: Sequence[DataTest], zones: DataFrame)
     values.  Each unique check is one more aggregate keyed by its column, with
     partial aggregation before the shuffle.
     """
-    ids = broadcast_if_small(zones.select(F.col("LocationID").cast("bigint").alias("_id"))
-                             .where(F.col("_id").isNotNull()).distinct())
+    ids = (zones.select(F.col("LocationID").cast("bigint").alias("_id"))
+           .where(F.col("_id").isNotNull()).distinct())
     flagged = df
     metrics = []
     for i, t in enumerate(tests):
@@ -208,12 +207,13 @@ def trip_anomalies(trips: DataFrame, max_miles: float = IMPLAUSIBLE_MILES) -> Da
 
     Over organised trips: refunds (negative total), zero distance,
     implausible distance, dropoff before pickup, trips over a day, missing
-    pickup time and pickups outside 2000-2099 (clock faults).  Each count is a
+    pickup time, and pickups more than two months away from the month that their
+    file covers (``data_month``; clock faults).  Each count is a
     conditional sum in one aggregate, so the profile costs one pass.
     """
     pick, drop = F.col("pickup_datetime"), F.col("dropoff_datetime")
     seconds = F.timestamp_diff("SECOND", pick, drop)
-    year = F.year(pick)
+    month = F.col("data_month")
     return (trips.groupBy("service_type", "pickup_month").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_if(F.col("total_amount") < 0).alias("negative_total"),
@@ -222,4 +222,4 @@ def trip_anomalies(trips: DataFrame, max_miles: float = IMPLAUSIBLE_MILES) -> Da
         F.count_if(drop < pick).alias("dropoff_before_pickup"),
         F.count_if(seconds > 86400).alias("over_one_day"),
         F.count_if(pick.isNull()).alias("missing_pickup"),
-        F.count_if((year < 2000) | (year > 2099)).alias("clock_fault")))
+        F.count_if((pick < F.add_months(month, -2)) | (pick >= F.add_months(month, 3))).alias("clock_fault")))

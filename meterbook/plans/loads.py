@@ -133,8 +133,8 @@ def rebuild_outputs(spark: SparkSession, storage: Storage,
     """Rebuild both trip tables, the combined records and the daily revenue
     table from the organised history under ``storage``.
 
-    Both external tables are registered first; the three rebuilds read only
-    the organised history, so they are submitted concurrently.
+    The trip tables are rebuilt concurrently.  The daily table follows once both
+    are there, so a failed service leaves it unchanged.
     """
     for service in SERVICES:
         if not register_external(spark, f"external_{service}_tripdata",
@@ -142,17 +142,12 @@ def rebuild_outputs(spark: SparkSession, storage: Storage,
             raise FileNotFoundError(f"no organised {service} files under "
                                     f"{storage.history_dir(service)}")
 
-    def daily():
-        records = build_trips_records(spark, spark.table("external_green_tripdata"),
-                                      spark.table("external_yellow_tripdata"), storage)
-        return build_daily_revenue(spark, records, spark.table(zone_table), storage)
-
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        trip_tables = [pool.submit(build_trip_table, spark, storage, s) for s in SERVICES]
-        result = pool.submit(daily)
-        for f in trip_tables:
+    with ThreadPoolExecutor(max_workers=len(SERVICES)) as pool:
+        for f in [pool.submit(build_trip_table, spark, storage, s) for s in SERVICES]:
             f.result()
-        return result.result()
+    records = build_trips_records(spark, spark.table("external_green_tripdata"),
+                                  spark.table("external_yellow_tripdata"), storage)
+    return build_daily_revenue(spark, records, spark.table(zone_table), storage)
 
 
 def load_month(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: DataFrame,
@@ -223,8 +218,8 @@ def backfill_months(spark: SparkSession, raw: Mapping[str, DataFrame], manifest:
     Deliveries are taken in landing order in steps of ``batch_size``.  A
     step groups its deliveries by service and load month; each group is one
     Spark job (groups run concurrently), in which a later delivery of a file
-    name replaces the earlier one's rows.  Every finished delivery is then
-    recorded in a ledger under the storage root, so a rerun skips recorded
+    name replaces the earlier one's rows.  As soon as a group is finished, its
+    deliveries are recorded in a ledger under the storage root, so a rerun skips recorded
     deliveries and continues with the first unfinished one, and repeating a
     step after a crash rewrites the same folders.  ``max_deliveries`` ends
     the run early (the rest is left for the next run); otherwise the trip
@@ -245,12 +240,13 @@ def backfill_months(spark: SparkSession, raw: Mapping[str, DataFrame], manifest:
         for d in step:
             groups.setdefault((d["service"], d["data_month"]), []).append(d)
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            jobs = [pool.submit(apply_deliveries, spark, raw[service], service, month, ds, storage)
-                    for (service, month), ds in groups.items()]
-            for j in jobs:
-                j.result()
-        for d in step:
-            _record(spark, ledger, d["file_id"])
+            def finish(service: str, month, deliveries: list) -> None:
+                apply_deliveries(spark, raw[service], service, month, deliveries, storage)
+                for d in deliveries:
+                    _record(spark, ledger, d["file_id"])
+
+            for job in [pool.submit(finish, *group, ds) for group, ds in groups.items()]:
+                job.result()
     if stop_early:
         return None
     return rebuild_outputs(spark, storage, zone_table)

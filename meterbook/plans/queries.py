@@ -21,7 +21,7 @@ from meterbook.operators.deliveries import (
     current_rows, delivery_report, manifest_as_of, stray_pickup_days as stray_days_of,
 )
 from meterbook.operators.quality import (
-    check_not_null, check_unique, payment_type_violations, quality_report as run_tests,
+    check_not_null, check_unique, enforce, payment_type_violations, quality_report as run_tests,
     trip_anomalies as anomaly_profile, zone_relationship_violations,
 )
 from meterbook.operators.revenue import (
@@ -43,7 +43,7 @@ from meterbook.plans.models import (
 )
 from meterbook.sources.landing import read_table
 from meterbook.sources.storage import Storage
-from meterbook.sources.tables import materialize_view, read_history, write_report
+from meterbook.sources.tables import materialize_table, materialize_view, read_history, write_report
 
 DEFAULT_YEAR, DEFAULT_MONTH = 2023, 12
 
@@ -75,10 +75,12 @@ def _no_partition(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- deliveries
 
 def current_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Per landed file name: current delivery, deliveries, kept and
-    superseded trip rows."""
+    """Table ``current_deliveries``: per landed file name, the current delivery,
+    deliveries, kept and superseded trip rows."""
     src = Sources.read(spark, folder)
-    return delivery_report(src.manifest, src.raw["yellow"], src.raw["green"])
+    report = delivery_report(src.manifest, src.raw["yellow"], src.raw["green"])
+    storage = Storage.fresh(spark, "current_deliveries")
+    return materialize_table(spark, report, "current_deliveries", storage.table_dir("current_deliveries"))
 
 
 def stray_pickup_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,7 +151,7 @@ def daily_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
     src = Sources.read(spark, folder)
     storage = Storage.fresh(spark, "daily_zone_revenue")
     zones = run_zone_load(spark, src.zones, storage)
-    records = build_trips_records(spark, src.organised("green"), src.organised("yellow"), storage)
+    records = combine(src.organised("green"), src.organised("yellow"))
     return build_daily_revenue(spark, records, zones, storage)
 
 
@@ -162,11 +164,12 @@ def load_month(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR,
     return run_load_month(spark, src.raw, src.manifest, year, month, storage)
 
 
-def backfill_months(spark: SparkSession, folder: str) -> DataFrame:
+def backfill_months(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Apply every landed delivery in landing order, then rebuild the trip
-    tables and the daily revenue table."""
+    tables and the daily revenue table.  With the same ``root``, a run goes on
+    where a stopped one ended."""
     src = Sources.read(spark, folder)
-    storage = Storage.fresh(spark, "backfill_months")
+    storage = Storage(root) if root else Storage.fresh(spark, "backfill_months")
     run_zone_load(spark, src.zones, storage)
     return run_backfill(spark, src.raw, src.manifest, storage)
 
@@ -212,9 +215,11 @@ def service_revenue_change(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- models
 
 def dim_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """The zone dimension, named as a view over the seed."""
+    """The zone dimension, a view over the seed table ``taxi_zone_lookup``."""
     src = Sources.read(spark, folder)
-    seed = materialize_view(src.zones, "taxi_zone_lookup")
+    storage = Storage.fresh(spark, "dim_zones")
+    spark.catalog.dropTempView("taxi_zone_lookup")
+    seed = materialize_table(spark, src.zones, "taxi_zone_lookup", storage.table_dir("taxi_zone_lookup"))
     return materialize_view(zone_dimension(seed), "dim_zones")
 
 
@@ -296,12 +301,13 @@ def _staged(spark, folder):
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The nine declared data tests with failure counts and status."""
+    """The nine declared data tests with failure counts and status; a failure of
+    error level raises."""
     src, staged = _staged(spark, folder)
     fact = build_fact(staged["stg_green_tripdata"], staged["stg_yellow_tripdata"],
                       zone_dimension(src.zones))
     staged["dm_monthly_zone_revenue"] = zone_report(fact)
-    return run_tests(staged, src.zones)
+    return enforce(run_tests(staged, src.zones))
 
 
 def check_unique_tripid(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,7 +388,9 @@ def trip_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Suspicious trips per service and pickup month over every current
     organised trip of both services."""
     src = Sources.read(spark, folder)
-    return anomaly_profile(combine(src.organised("green"), src.organised("yellow")))
+    organised = [organise_trips(current_rows(src.raw[s], src.manifest, service=s, with_month=True), s)
+                 for s in ("green", "yellow")]
+    return anomaly_profile(combine(*organised))
 
 
 def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:

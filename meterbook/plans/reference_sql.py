@@ -389,7 +389,8 @@ SELECT service_type, pickup_zone, CAST(hour(pickup_datetime) AS INTEGER) AS pick
 FROM fact GROUP BY ALL"""
 
 TRIP_ANOMALIES = f"""{_ORGANISED_CTES},
-combined AS (SELECT {_COMBINED_COLUMNS} FROM og UNION ALL SELECT {_COMBINED_COLUMNS} FROM oy)
+combined AS (SELECT {_COMBINED_COLUMNS}, f.data_month FROM (SELECT * FROM og) JOIN landed_files f USING (source_file)
+  UNION ALL SELECT {_COMBINED_COLUMNS}, f.data_month FROM (SELECT * FROM oy) JOIN landed_files f USING (source_file))
 SELECT service_type, pickup_month, CAST(count(*) AS BIGINT) AS trips,
   CAST(count(*) FILTER (WHERE total_amount < 0) AS BIGINT) AS negative_total,
   CAST(count(*) FILTER (WHERE trip_distance = 0) AS BIGINT) AS zero_distance,
@@ -398,7 +399,7 @@ SELECT service_type, pickup_month, CAST(count(*) AS BIGINT) AS trips,
   CAST(count(*) FILTER (WHERE date_diff('second', pickup_datetime, dropoff_datetime) > 86400) AS BIGINT)
     AS over_one_day,
   CAST(count(*) FILTER (WHERE pickup_datetime IS NULL) AS BIGINT) AS missing_pickup,
-  CAST(count(*) FILTER (WHERE year(pickup_datetime) < 2000 OR year(pickup_datetime) > 2099) AS BIGINT)
+  CAST(count(*) FILTER (WHERE pickup_datetime < data_month - INTERVAL 2 MONTH OR pickup_datetime >= data_month + INTERVAL 3 MONTH) AS BIGINT)
     AS clock_fault
 FROM combined GROUP BY ALL"""
 

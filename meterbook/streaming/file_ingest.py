@@ -61,7 +61,7 @@ def ingest_new_files(spark: SparkSession, source_dir: str, dest: str, checkpoint
         while query.isActive and _batches_with_rows(query) < max_batches:
             time.sleep(0.1)
         query.stop()
-    return spark.read.parquet(dest)
+    return spark.read.schema(stream.schema).parquet(dest)
 
 
 def _batches_with_rows(query) -> int:

@@ -23,11 +23,14 @@ from meterbook.streaming.live_tables import LiveDayTable, daily_revenue_builder,
 
 
 def extract_delta(spark: SparkSession, folder: str, until: _dt.datetime | None = None,
-                  since: _dt.datetime | None = None) -> DataFrame:
+                  since: _dt.datetime | None = None, root: str | None = None) -> DataFrame:
     """Organised rows of deliveries landed since the stored mark (first run:
-    2024-03-01) and before ``until`` (default: now); the mark then advances."""
+    2024-03-01) and before ``until`` (default: now); the mark then advances.
+
+    The mark lies under ``root``; without one, every call is a first run.
+    """
     src = Sources.read(spark, folder)
-    storage = Storage.fresh(spark, "extract_delta")
+    storage = Storage(root) if root else Storage.fresh(spark, "extract_delta")
     marks = MarkStore(spark, storage.state_dir("extract_mark"))
     if since is not None:
         marks.initial = since
@@ -50,7 +53,7 @@ def ingest_new_files(spark: SparkSession, folder: str, service: str = "yellow")
 def _live(spark, folder, job, table, make_builder, ts_col):
     src = Sources.read(spark, folder)
     storage = Storage.fresh(spark, job)
-    live = LiveDayTable(spark, src.raw, storage.table_dir(table), storage.state_dir("ledger"),
+    live = LiveDayTable(spark, lambda: Sources.read(spark, folder).raw, storage.table_dir(table), storage.state_dir("ledger"),
                         make_builder(src, storage), ts_col, name=table)
     live.follow(folder, storage.state_dir("checkpoint"), manifest_glob="landed_files.parquet")
     return live.read()

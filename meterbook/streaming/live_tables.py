@@ -72,11 +72,15 @@ def fact_builder(seed: DataFrame) -> DayBuilder:
 
 
 class LiveDayTable:
-    """A day-partitioned table maintained from landed deliveries."""
+    """A day-partitioned table maintained from landed deliveries.
 
-    def __init__(self, spark: SparkSession, raw: Mapping[str, DataFrame], path: str,
+    ``read_raw`` returns the landed trips of both services.  It is called for every
+    batch, since a DataFrame knows only the files present when it was made.
+    """
+
+    def __init__(self, spark: SparkSession, read_raw: Callable[[], Mapping[str, DataFrame]], path: str,
                  ledger: str, build: DayBuilder, ts_col: str, name: str | None = None):
-        self.spark, self.raw, self.path, self.ledger = spark, raw, path, ledger
+        self.spark, self.read_raw, self.path, self.ledger = spark, read_raw, path, ledger
         self.build, self.ts_col, self.name = build, ts_col, name
 
     def applied(self) -> DataFrame:
@@ -100,15 +104,16 @@ class LiveDayTable:
                    .select("old_file", "new_file").collect())
         files = {f for r in changed for f in (r["old_file"], r["new_file"]) if f is not None}
         if files:
-            days = touched_days(self.raw, files)
+            raw = self.read_raw()
+            days = touched_days(raw, files)
             organised = {s: rows_on_days(organise_trips(
-                current_rows(self.raw[s], after, service=s), s), days, "pickup_datetime")
+                current_rows(raw[s], after, service=s), s), days, "pickup_datetime")
                 for s in SERVICES}
             rows = self.build(organised)
             overwrite_partitions(rows, self.path, self.ts_col)
             remaining = self.build.days(organised)
             empty_days(self.spark, rows, self.path, [d for d in days if d not in remaining])
-        new.coalesce(1).write.mode("overwrite").parquet(f"{self.ledger}/batch={int(batch_id)}")
+        new.write.mode("overwrite").parquet(f"{self.ledger}/batch={int(batch_id)}")
         if self.name and has_files(self.spark, self.path):
             publish_partitioned(self.spark, self.name, self.path)
 

@@ -116,3 +116,23 @@ def test_file_name_and_exact_sum(spark):
     total = df.agg(C.exact_sum("v")).first()[0]
     assert math.isclose(total, 0.3, rel_tol=0, abs_tol=1e-15)
     assert total == 0.3
+
+
+def test_sums_keep_large_and_finely_divided_values(spark):
+    def total(*values):
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        return df.agg(C.exact_sum("v"), C.exact_avg("v")).first()
+    assert tuple(total(1e30, 1.0)) == (1e30, 5e29)
+    assert total(*[1.00000000049] * 10)[0] == 10.0000000049
+    assert tuple(total(0.1, 0.2, None, math.nan)) == (0.3, 0.15)
+    assert tuple(total(None)) == (None, None)
+
+
+def test_conforming_ignores_the_case_of_names(spark):
+    from pyspark.sql import types as T
+
+    from meterbook.operators.conform import conform_schema
+    declared = T.StructType([T.StructField("airport_fee", T.DoubleType()), T.StructField("VendorID", T.IntegerType())])
+    file = spark.createDataFrame([(1.25, 2, "x")], "Airport_fee double, vendorid bigint, other string")
+    row = conform_schema(file, declared)
+    assert row.columns == ["airport_fee", "VendorID", "other"] and tuple(row.first()) == (1.25, 2, "x")

@@ -118,10 +118,22 @@ def test_hourly_demand_and_anomalies_match_brute_force(spark):
     assert got["missing_pickup"].sum() == trips["pickup_datetime"].isna().sum()
     before = trips["dropoff_datetime"] < trips["pickup_datetime"]
     assert got["dropoff_before_pickup"].sum() == before.fillna(False).sum()
-    years = trips["pickup_datetime"].dt.year
-    assert got["clock_fault"].sum() == ((years < 2000) | (years > 2099)).fillna(False).sum()
+    month = pd.to_datetime(trips["source_file"].str.extract(r"tripdata_(\d{4}-\d{2})")[0])
+    apart = (trips["pickup_datetime"].dt.year - month.dt.year) * 12 + trips["pickup_datetime"].dt.month - month.dt.month
+    assert got["clock_fault"].sum() == ((apart < -2) | (apart > 2)).sum()
     demand = queries.hourly_zone_demand(spark, folder)
     fact = queries.fact_trips(spark, folder)
     assert demand.agg(F.sum("trips")).first()[0] == fact.count()
     hours = {r[0] for r in demand.select("pickup_hour").distinct().collect()}
     assert hours - {None} <= set(range(24))
+
+
+def test_clock_faults_are_far_from_the_month_of_the_file(spark):
+    from datetime import date, datetime
+
+    from meterbook.operators.quality import trip_anomalies
+    pickups = [datetime(2002, 12, 31), datetime(2041, 5, 5), datetime(2023, 11, 30), datetime(2023, 12, 9), None]
+    rows = [("yellow", date(2023, 12, 1), date(2023, 12, 1), p, p, 1.0, 1.0) for p in pickups]
+    trips = spark.createDataFrame(rows, "service_type string, pickup_month date, data_month date, pickup_datetime timestamp_ntz, "
+                                        "dropoff_datetime timestamp_ntz, total_amount double, trip_distance double")
+    assert trip_anomalies(trips).first()["clock_fault"] == 2

@@ -100,7 +100,7 @@ def test_live_daily_revenue_equals_batch_after_restart(spark, scratch_dir):
     parts = _manifest_in_parts(src, os.path.join(scratch_dir, "staged"), 6)
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
-    live = LiveDayTable(spark, src.raw, storage.table_dir("daily"), storage.state_dir("ledger"),
+    live = LiveDayTable(spark, lambda: src.raw, storage.table_dir("daily"), storage.state_dir("ledger"),
                         daily_revenue_builder(zones), "pickup_date")
     _flat(feed, parts, 2)
     live.follow(feed, storage.state_dir("ckpt"), max_files_per_trigger=1)
@@ -119,7 +119,7 @@ def test_live_fact_equals_batch(spark, scratch_dir):
     feed = os.path.join(scratch_dir, "feed")
     os.makedirs(feed)
     _flat(feed, parts, len(parts))
-    live = LiveDayTable(spark, src.raw, storage.table_dir("fact"), storage.state_dir("ledger"),
+    live = LiveDayTable(spark, lambda: src.raw, storage.table_dir("fact"), storage.state_dir("ledger"),
                         fact_builder(src.zones), "pickup_datetime")
     live.follow(feed, storage.state_dir("ckpt"), max_files_per_trigger=1)
     got = live.read().select(*FACT_COLUMNS)
@@ -160,7 +160,7 @@ def test_live_table_survives_a_crash_between_write_and_ledger(spark, scratch_dir
                     lt.overwrite_partitions = original
             return super().apply(batch, batch_id)
 
-    args = (spark, src.raw, storage.table_dir("daily"), storage.state_dir("ledger"),
+    args = (spark, lambda: src.raw, storage.table_dir("daily"), storage.state_dir("ledger"),
             daily_revenue_builder(zones), "pickup_date")
     with pytest.raises(Exception):
         CrashingTable(*args).follow(feed, storage.state_dir("ckpt"), max_files_per_trigger=1)
