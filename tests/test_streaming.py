@@ -169,3 +169,29 @@ def test_live_table_survives_a_crash_between_write_and_ledger(spark, scratch_dir
     got = live.read().select(*DAILY_REVENUE_COLUMNS)
     want = queries.daily_zone_revenue(spark, folder)
     assert _rows(got) == _rows(want)
+
+
+def test_extract_goes_on_from_the_mark_of_its_storage(spark, scratch_dir):
+    from datetime import datetime
+
+    from meterbook.streaming import jobs
+    folder, until = data_folder("sf0.001"), datetime(2030, 1, 1)
+    assert jobs.extract_delta(spark, folder, until=until, root=scratch_dir).count() > 0
+    assert jobs.extract_delta(spark, folder, until=until, root=scratch_dir).count() == 0
+
+
+def test_live_table_counts_trips_that_land_after_it_was_made(spark, scratch_dir):
+    folder = data_folder("sf0.001")
+    src = queries.Sources.read(spark, folder)
+    landed = os.path.join(scratch_dir, "landed")
+    first = src.manifest.orderBy("landed_at").limit(10).select("source_file")
+    for service, trips in src.raw.items():
+        trips.join(first, "source_file", "left_semi").select(*trips.columns).write.parquet(f"{landed}/{service}")
+    storage = Storage(os.path.join(scratch_dir, "tables"))
+    live = LiveDayTable(spark, lambda: {s: spark.read.parquet(f"{landed}/{s}") for s in src.raw}, storage.table_dir("daily"),
+                        storage.state_dir("ledger"), daily_revenue_builder(loads.load_zone_lookup(spark, src.zones, storage)), "pickup_date")
+    live.apply(src.manifest.join(first, "source_file", "left_semi"), 0)
+    for service, trips in src.raw.items():
+        trips.join(first, "source_file", "left_anti").select(*trips.columns).write.mode("append").parquet(f"{landed}/{service}")
+    live.apply(src.manifest.join(first, "source_file", "left_anti"), 1)
+    assert _rows(live.read().select(*DAILY_REVENUE_COLUMNS)) == _rows(queries.daily_zone_revenue(spark, folder))
