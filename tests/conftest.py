@@ -5,15 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    """Folder holding the sf0.001, sf0.01, sf0.1 and odd data folders."""
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_folder(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="meterbook-tests-", dir="/tmp")

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from sample_data import data_folder
 from meterbook.plans import dashboards, queries
 
 

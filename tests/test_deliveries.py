@@ -4,7 +4,7 @@ import pandas as pd
 from pyspark.sql import types as T
 
 from brute import current_files, current_rows, read
-from conftest import data_folder
+from sample_data import data_folder
 from meterbook.operators.deliveries import (
     current_deliveries, current_rows as spark_current_rows, delivery_report, manifest_as_of,
 )

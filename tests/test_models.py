@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from brute import current_rows, md5_concat, organise
-from conftest import data_folder
+from sample_data import data_folder
 from meterbook.functions.schemas import (
     FACT_COLUMNS, STG_GREEN_COLUMNS, STG_YELLOW_COLUMNS, raw_schema,
 )

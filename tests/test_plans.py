@@ -1,6 +1,6 @@
 """Physical plan properties that matter at scale."""
 
-from conftest import data_folder
+from sample_data import data_folder
 from meterbook.operators.revenue import daily_zone_revenue
 from meterbook.plans import models, queries
 

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import data_folder
+from sample_data import data_folder
 from meterbook.plans import queries, reference_sql
 from meterbook.streaming import jobs as stream_jobs
 

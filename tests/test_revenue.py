@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from brute import current_rows, organise, read
-from conftest import data_folder
+from sample_data import data_folder
 from meterbook.operators.revenue import daily_zone_revenue, revenue_change
 from meterbook.plans import models, queries
 from meterbook.sources.zones import null_tokens

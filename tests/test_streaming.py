@@ -3,7 +3,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from sample_data import data_folder
 from meterbook.functions.schemas import DAILY_REVENUE_COLUMNS, FACT_COLUMNS
 from meterbook.plans import loads, queries
 from meterbook.plans.models import organise_trips
