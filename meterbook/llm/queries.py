@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, html, minhash, mixing, passages, scoring, tokens, toxicity, vectors
+from meterbook.llm import decontaminate, html, minhash, mixing, passages, scoring, search, tokens, toxicity, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,8 @@ def article_texts(spark: SparkSession, folder: str) -> DataFrame:
 def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """How well word pairs of the whole corpus predict each document."""
     return scoring.backoff_scores(table(spark, folder, "documents"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
