@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.llm import decontaminate, html, minhash, mixing, passages, scoring, search, tokens, toxicity, vectors
+from meterbook.llm import decontaminate, html, minhash, mixing, passages, scoring, search, secrets, tokens, toxicity, vectors
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,12 @@ def document_perplexity(spark: SparkSession, folder: str) -> DataFrame:
 def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search.ranked_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets every document shows openly, a digest of them, and where it has any, encoded ones included."""
+    found = secrets.secrets(table(spark, folder, "documents"))
+    plain = F.filter("secrets", lambda s: s["plain"])
+    spans = lambda of: F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    counts = {f"n_{kind}": F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in secrets.KINDS}
+    return found.select("doc_id", *(n.alias(name) for name, n in counts.items()), F.sha2(spans(plain), 256).alias("base_sha256"), spans("secrets").alias("spans"))
