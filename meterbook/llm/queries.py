@@ -86,5 +86,5 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     found = secrets.secrets(table(spark, folder, "documents"))
     plain = F.filter("secrets", lambda s: s["plain"])
     spans = lambda of: F.array_join(F.transform(of, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
-    counts = {f"n_{kind}": F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long") for kind in secrets.KINDS}
-    return found.select("doc_id", *(n.alias(name) for name, n in counts.items()), F.sha2(spans(plain), 256).alias("base_sha256"), spans("secrets").alias("spans"))
+    count = lambda kind: F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, secrets.KINDS), F.sha2(spans(plain), 256).alias("base_sha256"), spans("secrets").alias("spans"))
