@@ -13,6 +13,7 @@ import datetime as _dt
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ from meterbook.plans.models import (
     combined_trip_records, dim_zones, fact_trips, organise_trips, stg_green_tripdata,
     stg_yellow_tripdata,
 )
+from meterbook.sources.landing import landed_month_files, read_files
 from meterbook.sources.markers import list_markers, write_marker
 from meterbook.sources.storage import Storage
 from meterbook.sources.tables import (
@@ -36,7 +38,7 @@ from meterbook.sources.tables import (
     publish_partitioned, read_history, register_external, replace_file_rows,
     write_daily_partitioned, write_month, write_partitioned_clustered,
 )
-from meterbook.sources.zones import null_tokens
+from meterbook.sources.zones import null_tokens, read_zone_csv
 
 ZONE_TABLE = "taxi_zone"
 
@@ -169,6 +171,37 @@ def load_month(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: Data
     return rebuild_outputs(spark, storage, zone_table)
 
 
+def organise_landed_months(spark: SparkSession, folder: str, storage: Storage,
+                           parallel: int = 8) -> list[tuple[str, _dt.date]]:
+    """Organise every month of both services found under ``folder``, each into its month folder.
+
+    A month takes all its files, whatever types each of them has.  Months are
+    independent, so their jobs are submitted concurrently, and each reads its own files only.
+    """
+    def organise(found: tuple[tuple[str, _dt.date], list[str]]) -> tuple[str, _dt.date]:
+        (service, month), paths = found
+        parts = [organise_trips(part, service) for part in read_files(spark, paths)]
+        rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        write_month(rows, storage.month_dir(service, month.year, month.month))
+        return service, month
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return list(pool.map(organise, landed_month_files(spark, folder).items()))
+
+
+def load_landing_folder(spark: SparkSession, folder: str, storage: Storage) -> DataFrame:
+    """Load a folder of raw trip files, ``SERVICE/YYYY/MM/*.parquet`` at any depth, and the
+    zone CSV beside them, without a manifest.
+
+    Every month found is organised into its month folder, then both trip tables, the
+    combined records and daily revenue are rebuilt from all months under ``storage``.  Any failure before
+    that leaves the daily table as it was.  Loading a folder again replaces its months.
+    """
+    load_zone_lookup(spark, read_zone_csv(spark, folder, tokens=None), storage)
+    organise_landed_months(spark, folder, storage)
+    return rebuild_outputs(spark, storage)
+
+
 # ---------------------------------------------------------------- backfill
 
 def applied_deliveries(spark: SparkSession, ledger: str) -> set[int]:

@@ -27,7 +27,8 @@ def null_tokens(df: DataFrame, columns: Sequence[str] = TEXT_COLUMNS,
 
 def read_zone_csv(spark: SparkSession, src: str,
                   tokens: Sequence[str] | None = PANDAS_NA_TOKENS) -> DataFrame:
-    """Read a header CSV of zones typed (int, string, string, string).
+    """Read a header CSV of zones, a file or the only one in a folder, typed (int, string,
+    string, string).
 
     ``tokens`` lists the values that become NULL; pass ``None`` (the seed
     route) to keep every value as text.  Empty fields stay empty text unless
@@ -35,6 +36,8 @@ def read_zone_csv(spark: SparkSession, src: str,
     """
     df = (spark.read.schema(ZONE_SCHEMA).option("header", "true")
           .option("nullValue", "\u0000").option("emptyValue", "")
+          .option("escape", '"').option("multiLine", "true")
+          .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true")
           .option("mode", "FAILFAST").csv(src))
     return df if tokens is None else null_tokens(df, TEXT_COLUMNS, tokens)
 
