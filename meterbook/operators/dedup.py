@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def survivor_order(columns: Sequence[str], keys: Sequence[str],
+                   order_by: Sequence[str] = ("unique_row_id",)) -> list[str]:
+    """All columns but the keys, in the order in which they decide which row of a key survives."""
+    rest = [c for c in columns if c not in keys]
+    first = [c for c in order_by if c in rest]
+    return first + sorted(c for c in rest if c not in first)
+
+
 def dedup_trips(df: DataFrame, keys: Sequence[str],
                 order_by: Sequence[str] = ("unique_row_id",)) -> DataFrame:
     """Keep exactly one row per key; NULL key values form their own group.
@@ -19,10 +27,7 @@ def dedup_trips(df: DataFrame, keys: Sequence[str],
     before the shuffle, so a key holding a large share of the rows costs no
     more than any other.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    order = [c for c in order_by if c in rest]
-    order += sorted(c for c in rest if c not in order)
+    order = survivor_order(df.columns, keys, order_by)
     best = F.min(F.struct(*[F.col(c) for c in order])).alias("_best")
     return (df.groupBy(*keys).agg(best)
             .select(*[F.col(k) for k in keys], *[F.col(f"_best.{c}").alias(c) for c in order])
