@@ -15,8 +15,12 @@ from meterbook.functions.schemas import SERVICES
 from meterbook.operators import changes, explain
 from meterbook.operators.conform import rename_timestamps
 from meterbook.operators.deliveries import attach_files, manifest_as_of
+from meterbook.operators.forecast import forecast_zone_revenue as forecast
+from meterbook.operators.revenue import daily_zone_aggregate
 from meterbook.plans.models import combined_trip_records, organise_trips
-from meterbook.plans.queries import Sources, monthly_mart
+from meterbook.plans.queries import DEFAULT_MONTH, DEFAULT_YEAR, Sources, monthly_mart
+from meterbook.sources.storage import Storage
+from meterbook.sources.tables import materialize_table
 from meterbook.sources.zones import null_tokens
 
 DEFAULT_SINCE = dt.datetime(2024, 3, 1)
@@ -62,3 +66,11 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue that lie between the monthly service report and the zone revenue mart."""
     src = Sources.read(spark, folder)
     return explain.revenue_reconciliation(src.organised("green"), src.organised("yellow"), monthly_mart(spark, folder))
+
+
+def forecast_zone_revenue(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
+    """A month's daily revenue per zone and service as earlier trips let expect it, beside the actual one."""
+    src = Sources.read(spark, folder)
+    storage = Storage.fresh(spark, "forecast_zone_revenue")
+    daily = materialize_table(spark, daily_zone_aggregate(_combined(src)), "zone_revenue_history", storage.table_dir("zone_revenue_history"))
+    return forecast(daily, null_tokens(src.zones), dt.date(year, month, 1))
