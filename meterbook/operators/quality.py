@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,23 +145,21 @@ def _model_failures(df: DataFrame, tests: Sequence[DataTest], zones: DataFrame)
             hit = ids.select(F.col("_id").alias(f"_hit{i}"))
             flagged = flagged.join(hit, c.cast("bigint") == F.col(f"_hit{i}"), "left")
             metrics.append(F.count_if(c.isNotNull() & F.col(f"_hit{i}").isNull()).alias(f"_m{i}"))
+        elif t.check != "unique":
+            raise ValueError(f"unknown check {t.check}")
+    names = [f"_m{i}" for i, t in enumerate(tests) if t.check != "unique"]
     parts = []
     if metrics:
-        row = flagged.agg(*metrics)
-        for i, t in enumerate(tests):
-            if t.check != "unique":
-                parts.append(row.select(*_labels(t), F.col(f"_m{i}").cast("bigint").alias("failures")))
+        # All counts come from one row, so that its aggregate is planned and run once.
+        tested = [t for t in tests if t.check != "unique"]
+        counts = [F.struct(*_labels(t), F.col(m).cast("bigint").alias("failures")) for t, m in zip(tested, names)]
+        parts.append(flagged.agg(*metrics).select(F.inline(F.array(*counts))))
     for t in tests:
         if t.check == "unique":
             failing = check_unique(df.select(t.column_name), t.column_name)
             parts.append(failing.agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
                          .select(*_labels(t), "failures"))
-        elif t.check not in ("not_null", "accepted_values", "relationships"):
-            raise ValueError(f"unknown check {t.check}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _labels(t: DataTest):

@@ -73,3 +73,15 @@ def test_all_null_group_total_fails_the_mart_test(spark):
     assert check_not_null(mart, "revenue_monthly_total_amount").count() == 1
     row = mart.first()
     assert row.total_monthly_trips == 2 and row.avg_monthly_passenger_count == 1.5
+
+
+def test_each_model_is_scanned_once_and_again_for_the_unique_test(spark, yellow, zones, scratch_dir):
+    mart = spark.createDataFrame([(1.0,)], "revenue_monthly_total_amount double")
+    models = {"stg_yellow_tripdata": yellow, "stg_green_tripdata": yellow, "dm_monthly_zone_revenue": mart}
+    for name, df in models.items():
+        df.write.parquet(f"{scratch_dir}/{name}")
+        models[name] = spark.read.parquet(f"{scratch_dir}/{name}")
+    plan = quality_report(models, zones)._jdf.queryExecution().sparkPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert {name: sum(f"/{name}]" in line for line in scans) for name in models} == {
+        "stg_yellow_tripdata": 2, "stg_green_tripdata": 1, "dm_monthly_zone_revenue": 1}
