@@ -10,7 +10,7 @@ files), and every step inside them is a distributed Spark job.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -18,14 +18,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterbook.functions.columns import pickup_date
 from meterbook.functions.schemas import SERVICES, ZONE_SCHEMA
 from meterbook.operators.conform import conform_schema
-from meterbook.operators.deliveries import (
-    current_deliveries, current_files, current_rows, manifest_as_of,
-)
+from meterbook.operators.changes import replaced_files
+from meterbook.operators.deliveries import current_files, current_rows, manifest_as_of
 from meterbook.operators.quality import enforce, quality_report
 from meterbook.operators.revenue import daily_zone_revenue, monthly_zone_revenue
+from meterbook.plans.days import fact_days, rows_of_days, swap_files, trip_table
 from meterbook.plans.models import (
     combined_trip_records, dim_zones, fact_trips, organise_trips, stg_green_tripdata,
     stg_yellow_tripdata,
@@ -336,87 +335,26 @@ def build_models(spark: SparkSession, organised_green: DataFrame, organised_yell
 
 # ---------------------------------------------------------------- day refresh
 
-def touched_days(raw: Mapping[str, DataFrame], source_files: Iterable[str]) -> list:
-    """Pickup days (NULL included) of the rows of the given deliveries."""
-    files = [f for f in source_files if f is not None]
-    days = set()
-    for service, df in raw.items():
-        pickup = f"{'lpep_' if service == 'green' else 'tpep_'}pickup_datetime"
-        col = pickup if pickup in df.columns else "pickup_datetime"
-        got = (df.where(F.col("source_file").isin(files))
-               .select(pickup_date(col).alias("d")).distinct().collect())
-        days.update(r["d"] for r in got)
-    return sorted(days, key=lambda d: (d is not None, d))
-
-
-def rows_on_days(df: DataFrame, days: list, ts_col: str) -> DataFrame:
-    """Rows whose pickup falls on one of ``days`` (None meaning a NULL
-    pickup).  A range predicate on the time column rides along so that the
-    Parquet scan can skip row groups."""
-    dated = [d for d in days if d is not None]
-    cond = F.lit(False)
-    if dated:
-        lo = _dt.datetime.combine(min(dated), _dt.time())
-        hi = _dt.datetime.combine(max(dated) + _dt.timedelta(days=1), _dt.time())
-        in_range = ((F.col(ts_col) >= F.lit(lo).cast("timestamp_ntz"))
-                    & (F.col(ts_col) < F.lit(hi).cast("timestamp_ntz")))
-        cond = in_range & pickup_date(ts_col).isin(dated)
-    if None in days:
-        cond = cond | F.col(ts_col).isNull()
-    return df.where(cond)
-
-
-def days_present(frames: Iterable[DataFrame], ts_col: str = "pickup_datetime") -> set:
-    """Distinct pickup dates (None for NULL) of the given rows, collected.
-
-    Days are calendar dates, so the set is small however many rows there are.
-    """
-    dated = None
-    for df in frames:
-        d = df.select(pickup_date(ts_col).alias("d"))
-        dated = d if dated is None else dated.unionByName(d)
-    return {r["d"] for r in dated.distinct().collect()}
-
-
-def fact_days(organised: Mapping[str, DataFrame]) -> set:
-    """Pickup dates the fact table has rows for, given the organised rows of
-    both services: every yellow row is staged, green rows need a vendor."""
-    return days_present([organised["yellow"],
-                         organised["green"].where(F.col("VendorID").isNotNull())])
-
-
 def refresh_fact_days(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: DataFrame,
-                      seed: DataFrame, fact_path: str, source_file: str) -> list:
-    """Refresh the day-partitioned fact table after one delivery landed.
-
-    The days touched are those of the new delivery's rows and of the rows
-    it replaces (the previous current delivery of its file name).  Only
-    those days are recomputed, from every current row as of this delivery,
-    and only their partitions are overwritten; touched days left without
-    rows are emptied.  Returns the touched days.
+                      seed: DataFrame, storage: Storage, source_file: str) -> set:
+    """Refresh the day-partitioned fact table under ``storage`` after one delivery landed.
+
+    The trip tables take over the delivery's rows from those it replaces (the previous current delivery of
+    its file name).  Only days with rows of either are recomputed, from the trip tables' partitions of these
+    days, and only their partitions are overwritten; days left without rows disappear.  Where there
+    are no trip tables yet, they are written first, as they stood before this delivery.  Returns
+    the touched days.
     """
-    entry = manifest.where(F.col("source_file") == source_file).collect()
-    if not entry:
+    entry = manifest.where(F.col("source_file") == source_file).first()
+    if entry is None:
         raise ValueError(f"{source_file} is not in the landing manifest")
-    entry = entry[0]
-    before = manifest_as_of(manifest, entry["landed_at"], source_file, inclusive=False)
-    after = manifest_as_of(manifest, entry["landed_at"], source_file, inclusive=True)
-    name = source_file.rsplit("/", 1)[-1]
-    previous = (current_deliveries(before)
-                .where((F.col("service") == entry["service"]) & (F.col("file_name") == name))
-                .select("current_source_file").collect())
-    replaced = [r["current_source_file"] for r in previous]
-    days = touched_days(raw, [source_file, *replaced])
-    organised = {}
-    for service in SERVICES:
-        rows = current_rows(raw[service], after, service=service)
-        org = organise_trips(rows, service)
-        organised[service] = rows_on_days(org, days, "pickup_datetime")
-    fact = fact_trips(stg_green_tripdata(organised["green"]),
-                      stg_yellow_tripdata(organised["yellow"]), dim_zones(seed))
-    overwrite_partitions(fact, fact_path)
-    remaining = fact_days(organised)
-    gone = [d for d in days if d not in remaining]
-    empty_days(spark, fact, fact_path, gone)
+    before, after = (manifest_as_of(manifest, entry["landed_at"], source_file, inclusive=i) for i in (False, True))
+    if not all(has_files(spark, trip_table(storage, service)) for service in SERVICES):
+        swap_files(spark, raw, current_files(before).limit(0), current_files(before), storage, "start")
+    days = swap_files(spark, raw, *replaced_files(before, after), storage, f"delivery-{entry['file_id']}")
+    organised = {service: rows_of_days(spark, storage, service, days) for service in SERVICES}
+    fact = fact_trips(stg_green_tripdata(organised["green"]), stg_yellow_tripdata(organised["yellow"]), dim_zones(seed))
+    path = storage.table_dir("fact_trips")
+    overwrite_partitions(fact, path)
+    empty_days(fact, path, days - fact_days(organised))
     return days
-

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from meterbook.functions.schemas import FACT_COLUMNS, SERVICES
 from meterbook.operators.dedup import dedup_collisions
 from meterbook.operators.deliveries import (
-    current_rows, delivery_report, manifest_as_of, stray_pickup_days as stray_days_of,
+    current_files, current_rows, delivery_report, manifest_as_of, stray_pickup_days as stray_days_of,
 )
 from meterbook.operators.quality import (
     check_not_null, check_unique, enforce, payment_type_violations, quality_report as run_tests,
@@ -30,6 +30,7 @@ from meterbook.operators.revenue import (
 )
 from meterbook.operators.conform import rename_timestamps, tag_service
 from meterbook.plans import dashboards
+from meterbook.plans.days import swap_files, trip_table
 from meterbook.plans.loads import (
     backfill_months as run_backfill, build_daily_revenue, build_fact_table, build_models,
     build_trips_records, load_month as run_load_month, load_zone_lookup as run_zone_load,
@@ -43,7 +44,7 @@ from meterbook.plans.models import (
 )
 from meterbook.sources.landing import read_table
 from meterbook.sources.storage import Storage
-from meterbook.sources.tables import materialize_table, materialize_view, read_history, write_report
+from meterbook.sources.tables import materialize_table, materialize_view, publish_partitioned, read_history, write_report
 
 DEFAULT_YEAR, DEFAULT_MONTH = 2023, 12
 
@@ -353,13 +354,12 @@ def refresh_fact_days(spark: SparkSession, folder: str,
     entry = src.manifest.where(F.col("source_file") == source_file).first()
     before = manifest_as_of(src.manifest, entry["landed_at"], source_file, inclusive=False)
     storage = Storage.fresh(spark, "refresh_fact_days")
-    views = stage_models(spark, src.organised("green", before), src.organised("yellow", before),
-                         src.zones)
-    build_fact_table(spark, views, storage)
-    run_refresh(spark, src.raw, src.manifest, src.zones, storage.table_dir("fact_trips"),
-                source_file)
-    spark.catalog.refreshTable("fact_trips")
-    return _no_partition(spark.read.parquet(storage.table_dir("fact_trips")))
+    files = current_files(before)
+    swap_files(spark, src.raw, files.limit(0), files, storage, "start")
+    trips = {s: spark.read.parquet(trip_table(storage, s)).drop("pickup_date") for s in SERVICES}
+    build_fact_table(spark, stage_models(spark, trips["green"], trips["yellow"], src.zones), storage)
+    run_refresh(spark, src.raw, src.manifest, src.zones, storage, source_file)
+    return _no_partition(publish_partitioned(spark, "fact_trips", storage.table_dir("fact_trips"), emptied=True))
 
 
 # ---------------------------------------------------------------- dashboards

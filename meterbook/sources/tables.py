@@ -12,6 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterbook.functions.columns import file_name, pickup_date
 
@@ -111,10 +112,33 @@ def write_daily_partitioned(df: DataFrame, path: str) -> None:
     write_day_partitioned(df, path)
 
 
-def publish_partitioned(spark: SparkSession, name: str, path: str) -> DataFrame:
+def publish_partitioned(spark: SparkSession, name: str, path: str, emptied: bool = False) -> DataFrame:
     """Point table ``name`` at a day-partitioned folder and register its
-    day partitions."""
-    return _point_table(spark, name, path, partitioned=True)
+    day partitions.
+
+    With ``emptied``, folders of days that lost all their rows may be left, and only days with
+    files are registered.  Files are listed for that, not read.
+    """
+    table = _point_table(spark, name, path, partitioned=True)
+    if emptied:
+        listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path)
+        days = {_day_value(r[0]) for r in listed.select(F.col("pickup_date").cast("date")).distinct().collect()}
+        for r in spark.sql(f"SHOW PARTITIONS {name}").collect():
+            if r.partition.split("=", 1)[1] not in days:
+                drop_day(spark, name, r.partition.split("=", 1)[1])
+        table = spark.table(name)
+    return table
+
+
+def _day_value(day) -> str:
+    """A pickup date as it stands in folder names."""
+    return "__HIVE_DEFAULT_PARTITION__" if day is None else str(day)
+
+
+def drop_day(spark: SparkSession, name: str, value: str) -> None:
+    """Take a day out of the catalog's list of a table's partitions."""
+    day = "null" if value == _day_value(None) else f"'{value}'"
+    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (pickup_date={day})")
 
 
 def overwrite_partitions(df: DataFrame, path: str, ts_col: str = "pickup_datetime",
@@ -123,14 +147,15 @@ def overwrite_partitions(df: DataFrame, path: str, ts_col: str = "pickup_datetim
     write_day_partitioned(df, path, ts_col, cluster_by, dynamic=True)
 
 
-def empty_days(spark: SparkSession, template: DataFrame, path: str,
-               days: Iterable) -> None:
-    """Overwrite each given day partition with no rows, so the day has no
-    rows left in the table."""
-    empty = template.limit(0).drop("pickup_date")
+def empty_days(template: DataFrame, path: str, days: Iterable) -> None:
+    """Leave each given day without files, so that readers of the folder no longer find the day.
+
+    The day is overwritten with no rows, dealt out to sub-folders, of which none comes about.
+    """
+    nothing = template.limit(0).drop("pickup_date").withColumn("_none", F.lit(0))
     for day in days:
-        value = "__HIVE_DEFAULT_PARTITION__" if day is None else str(day)
-        empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/pickup_date={value}")
+        (nothing.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("_none").parquet(f"{path}/pickup_date={_day_value(day)}"))
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:

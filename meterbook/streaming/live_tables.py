@@ -3,9 +3,9 @@
 The landing manifest is read as a stream: each micro-batch is a set of newly
 landed deliveries.  For every file name in the batch, its new current
 delivery replaces the previous one.  Only the pickup days touched by the
-replaced and the replacing rows are recomputed, from every current row, and
-only those day partitions of the published table are overwritten; days left
-without rows are emptied.  Applied deliveries are kept in a ledger whose
+replaced and the replacing rows are recomputed, from trip tables that are kept by
+pickup day as well, and only those day partitions are read and overwritten; days left
+without rows disappear.  Applied deliveries are kept in a ledger whose
 entries are written per micro-batch after the table write, and Spark's
 checkpoint records consumed manifest files, so a stop at any point resumes
 where it left off and rerunning a batch rewrites the same days.
@@ -16,17 +16,16 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterbook.functions.schemas import SERVICES
-from meterbook.operators.deliveries import current_deliveries, current_rows
-from meterbook.plans.loads import days_present, fact_days, rows_on_days, touched_days
+from meterbook.operators.changes import replaced_files
+from meterbook.plans.days import days_of, fact_days, rows_of_days, swap_files
 from meterbook.plans.models import (
-    combined_trip_records, dim_zones, fact_trips, organise_trips, stg_green_tripdata,
-    stg_yellow_tripdata,
+    combined_trip_records, dim_zones, fact_trips, stg_green_tripdata, stg_yellow_tripdata,
 )
 from meterbook.operators.revenue import daily_zone_revenue
+from meterbook.sources.storage import Storage
 from meterbook.sources.tables import (
     empty_days, has_files, overwrite_partitions, publish_partitioned, read_history,
 )
@@ -58,7 +57,7 @@ def daily_revenue_builder(zones: DataFrame) -> DayBuilder:
     def build(organised: Mapping[str, DataFrame]) -> DataFrame:
         return daily_zone_revenue(combined_trip_records(organised["green"],
                                                         organised["yellow"]), zones)
-    return DayBuilder(build, lambda organised: days_present(organised.values()))
+    return DayBuilder(build, lambda organised: days_of(organised.values()))
 
 
 def fact_builder(seed: DataFrame) -> DayBuilder:
@@ -74,6 +73,8 @@ def fact_builder(seed: DataFrame) -> DayBuilder:
 class LiveDayTable:
     """A day-partitioned table maintained from landed deliveries.
 
+    Beside the ledger lie the trip tables that the days are computed from.
+
     ``read_raw`` returns the landed trips of both services.  It is called for every
     batch, since a DataFrame knows only the files present when it was made.
     """
@@ -82,6 +83,7 @@ class LiveDayTable:
                  ledger: str, build: DayBuilder, ts_col: str, name: str | None = None):
         self.spark, self.read_raw, self.path, self.ledger = spark, read_raw, path, ledger
         self.build, self.ts_col, self.name = build, ts_col, name
+        self.trips = Storage(f"{ledger}-trips")
 
     def applied(self) -> DataFrame:
         if not has_files(self.spark, self.ledger):
@@ -94,28 +96,17 @@ class LiveDayTable:
         if new.limit(1).count() == 0:
             return
         before = self.applied()
+        step = f"batch-{int(batch_id)}-after-{before.count()}"
         after = before.unionByName(new).dropDuplicates(["file_id"])
-        old_cur = current_deliveries(before).select(
-            "service", "file_name", F.col("current_source_file").alias("old_file"))
-        new_cur = current_deliveries(after).select(
-            "service", "file_name", F.col("current_source_file").alias("new_file"))
-        changed = (new_cur.join(old_cur, ["service", "file_name"], "left")
-                   .where(~F.col("new_file").eqNullSafe(F.col("old_file")))
-                   .select("old_file", "new_file").collect())
-        files = {f for r in changed for f in (r["old_file"], r["new_file"]) if f is not None}
-        if files:
-            raw = self.read_raw()
-            days = touched_days(raw, files)
-            organised = {s: rows_on_days(organise_trips(
-                current_rows(raw[s], after, service=s), s), days, "pickup_datetime")
-                for s in SERVICES}
+        days = swap_files(self.spark, self.read_raw(), *replaced_files(before, after), self.trips, step)
+        if days:
+            organised = {s: rows_of_days(self.spark, self.trips, s, days) for s in SERVICES}
             rows = self.build(organised)
             overwrite_partitions(rows, self.path, self.ts_col)
-            remaining = self.build.days(organised)
-            empty_days(self.spark, rows, self.path, [d for d in days if d not in remaining])
-        new.write.mode("overwrite").parquet(f"{self.ledger}/batch={int(batch_id)}")
+            empty_days(rows, self.path, days - self.build.days(organised))
+        new.write.mode("overwrite").parquet(f"{self.ledger}/{step}")
         if self.name and has_files(self.spark, self.path):
-            publish_partitioned(self.spark, self.name, self.path)
+            publish_partitioned(self.spark, self.name, self.path, emptied=True)
 
     def follow(self, manifest_dir: str, checkpoint: str, manifest_glob: str = "*.parquet",
                max_files_per_trigger: int | None = 100) -> None:
