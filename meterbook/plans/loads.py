@@ -10,6 +10,8 @@ files), and every step inside them is a distributed Spark job.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -18,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterbook.functions.columns import file_name
 from meterbook.functions.schemas import SERVICES, ZONE_SCHEMA
 from meterbook.operators.conform import conform_schema
 from meterbook.operators.changes import replaced_files
@@ -65,6 +68,55 @@ def load_zone_lookup(spark: SparkSession, lookup: DataFrame, storage: Storage,
     return spark.table(table)
 
 
+# ---------------------------------------------------------------- withdrawals
+
+def remaining_deliveries(spark: SparkSession, manifest: DataFrame, storage: Storage,
+                         besides: str | None = None) -> DataFrame:
+    """The manifest without withdrawn deliveries, of which ``besides`` isn't looked up."""
+    path = storage.state_dir("withdrawn")
+    if not has_files(spark, path):
+        return manifest
+    withdrawn = read_history(spark, path).where(~F.col("source_file").eqNullSafe(F.lit(besides)))
+    return manifest.join(withdrawn, "source_file", "left_anti").select(*manifest.columns)
+
+
+def withdraw_delivery(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: DataFrame,
+                      storage: Storage, source_file: str, zone_table: str = ZONE_TABLE,
+                      daily_table: str = "trips_daily_revenue") -> DataFrame:
+    """Take a loaded delivery back, as if it had never landed, and return the corrected daily revenue.
+
+    The withdrawal is recorded first, so that later loads leave the delivery out.  If it was
+    current, the delivery that it replaced is organised in its place, the trip tables change on the
+    days that either has rows on, and daily revenue is computed anew for these days, stray ones
+    included.  A delivery that was already replaced or never landed changes nothing.  Withdrawing
+    it again, also after a stop, ends the same.
+    """
+    entry = manifest.where(F.col("source_file") == source_file).first()
+    if entry is None:
+        return spark.table(daily_table)
+    name = hashlib.md5(source_file.encode()).hexdigest()
+    spark.createDataFrame([(source_file,)], "source_file string").write.mode("overwrite").parquet(f"{storage.state_dir('withdrawn')}/{name}")
+    before = remaining_deliveries(spark, manifest, storage, besides=source_file)
+    after = before.where(F.col("source_file") != source_file)
+    removed, added = replaced_files(before, after)
+    if removed.isEmpty():
+        return spark.table(daily_table)
+
+    service, month = entry["service"], entry["data_month"]
+    restored = current_files(after).where((F.col("service") == service) & (F.col("file_name") == file_name(F.lit(source_file)))).collect()
+    if restored:
+        apply_deliveries(spark, raw[service], service, month, restored, storage)
+    else:
+        empty_file(spark, organise_trips(raw[service], service), storage.month_dir(service, month.year, month.month), source_file)
+    days = swap_files(spark, raw, removed, added, storage, f"withdraw-{name}")
+    publish_partitioned(spark, f"{service}_tripdata", trip_table(storage, service), emptied=True)
+    trips = combined_trip_records(*(rows_of_days(spark, storage, s, days) for s in ("green", "yellow")))
+    changed = F.coalesce(F.col("pickup_date").isin([d for d in days if d is not None]), F.lit(None in days))
+    corrected = spark.table(daily_table).where(~changed).unionByName(daily_zone_revenue(trips, spark.table(zone_table)))
+    # The table moves to a new folder, so that readers see it either before or after the withdrawal.
+    return materialize_table(spark, corrected, daily_table, storage.table_dir(f"{daily_table}-{uuid.uuid4().hex[:8]}"))
+
+
 # ---------------------------------------------------------------- months
 
 def organise_month(spark: SparkSession, raw: DataFrame, manifest: DataFrame, service: str,
@@ -91,6 +143,7 @@ def organise_history(spark: SparkSession, raw: DataFrame, manifest: DataFrame, s
 
     Months are independent, so their jobs are submitted concurrently.
     """
+    manifest = remaining_deliveries(spark, manifest, storage)
     months = load_months(manifest, service)
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(lambda m: organise_month(spark, raw, manifest, service, m.year,
@@ -162,6 +215,7 @@ def load_month(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: Data
     row present.  A failing service raises before the daily table is
     touched, so it is left unchanged.
     """
+    manifest = remaining_deliveries(spark, manifest, storage)
     with ThreadPoolExecutor(max_workers=len(SERVICES)) as pool:
         done = [pool.submit(organise_month, spark, raw[s], manifest, s, year, month, storage)
                 for s in SERVICES]
@@ -237,8 +291,13 @@ def apply_deliveries(spark: SparkSession, raw: DataFrame, service: str, data_mon
     for name, path in latest.items():
         if path not in present:
             # a delivery without rows still replaces its predecessor's rows
-            (organised.limit(0).coalesce(1).write.mode("overwrite")
-             .parquet(f"{target}/file_name={_escape(spark, name)}"))
+            empty_file(spark, organised, target, name)
+
+
+def empty_file(spark: SparkSession, template: DataFrame, month_dir: str, source_file: str) -> None:
+    """Leave a landed file name without rows in its month folder."""
+    name = _escape(spark, source_file.rsplit("/", 1)[-1])
+    template.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{month_dir}/file_name={name}")
 
 
 def backfill_months(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: DataFrame,
@@ -258,6 +317,7 @@ def backfill_months(spark: SparkSession, raw: Mapping[str, DataFrame], manifest:
     tables, combined records and daily revenue are rebuilt at the end and
     the daily table is returned.
     """
+    manifest = remaining_deliveries(spark, manifest, storage)
     ledger = storage.state_dir("backfill_ledger")
     done = applied_deliveries(spark, ledger)
     order = (manifest.select("file_id", "source_file", "service", "data_month", "landed_at")

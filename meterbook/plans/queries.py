@@ -34,8 +34,8 @@ from meterbook.plans.days import swap_files, trip_table
 from meterbook.plans.loads import (
     backfill_months as run_backfill, build_daily_revenue, build_fact_table, build_models,
     build_trips_records, load_month as run_load_month, load_zone_lookup as run_zone_load,
-    organise_history, organise_month, rebuild_trip_table, refresh_fact_days as run_refresh,
-    stage_models,
+    organise_history, organise_month, rebuild_outputs, rebuild_trip_table,
+    refresh_fact_days as run_refresh, stage_models, withdraw_delivery as run_withdrawal,
 )
 from meterbook.plans.models import (
     combined_trip_records as combine, dim_zones as zone_dimension, fact_trips as build_fact,
@@ -362,6 +362,19 @@ def refresh_fact_days(spark: SparkSession, folder: str,
     return _no_partition(publish_partitioned(spark, "fact_trips", storage.table_dir("fact_trips"), emptied=True))
 
 
+def withdraw_delivery(spark: SparkSession, folder: str, source_file: str | None = None) -> DataFrame:
+    """Load every delivery, then withdraw one, by default the last landed one: daily revenue afterwards."""
+    src = Sources.read(spark, folder)
+    if source_file is None:
+        source_file = src.manifest.agg(F.max(F.struct("landed_at", "source_file"))).first()[0]["source_file"]
+    storage = Storage.fresh(spark, "withdraw_delivery")
+    run_zone_load(spark, src.zones, storage)
+    for service in SERVICES:
+        organise_history(spark, src.raw[service], src.manifest, service, storage)
+    rebuild_outputs(spark, storage)
+    return run_withdrawal(spark, src.raw, src.manifest, storage, source_file)
+
+
 # ---------------------------------------------------------------- dashboards
 
 def dashboard_revenue_overview(spark: SparkSession, folder: str) -> DataFrame:
