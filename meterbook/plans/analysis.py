@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from meterbook.functions.schemas import SERVICES
 from meterbook.operators import changes, explain
 from meterbook.operators.conform import rename_timestamps
-from meterbook.operators.deliveries import attach_files, manifest_as_of
+from meterbook.operators.deliveries import attach_files, current_rows, manifest_as_of
+from meterbook.operators.drift import feed_drift as drift
+from meterbook.operators.fares import expected_fares as fares
 from meterbook.operators.forecast import forecast_zone_revenue as forecast
+from meterbook.operators.quarantine import failed_tests
 from meterbook.operators.revenue import daily_zone_aggregate
 from meterbook.plans.models import combined_trip_records, organise_trips
 from meterbook.plans.queries import DEFAULT_MONTH, DEFAULT_YEAR, Sources, monthly_mart
 from meterbook.sources.storage import Storage
-from meterbook.sources.tables import materialize_table
+from meterbook.sources.tables import materialize_table, materialize_view
 from meterbook.sources.zones import null_tokens
 
 DEFAULT_SINCE = dt.datetime(2024, 3, 1)
@@ -74,3 +77,38 @@ def forecast_zone_revenue(spark: SparkSession, folder: str, year: int = DEFAULT_
     storage = Storage.fresh(spark, "forecast_zone_revenue")
     daily = materialize_table(spark, daily_zone_aggregate(_combined(src)), "zone_revenue_history", storage.table_dir("zone_revenue_history"))
     return forecast(daily, null_tokens(src.zones), dt.date(year, month, 1))
+
+
+def quarantine_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips that fail a declared test, with the tests' names.
+
+    Each service is written once, split by outcome.  The accepted trips become the tables
+    ``accepted_green_tripdata`` and ``accepted_yellow_tripdata``, the others ``quarantined_trips``.
+    """
+    src = Sources.read(spark, folder)
+    storage = Storage.fresh(spark, "quarantine_trips")
+    failing = []
+    for service in ("green", "yellow"):
+        path = storage.table_dir(f"checked_{service}_tripdata")
+        tested = failed_tests(src.organised(service), src.zones, unique=service == "yellow")
+        tested.withColumn("accepted", F.col("failed_tests") == "").write.partitionBy("accepted").parquet(path)
+        checked = spark.read.schema(tested.withColumn("accepted", F.lit(True)).schema).parquet(path)
+        materialize_view(checked.where("accepted").drop("accepted", "failed_tests"), f"accepted_{service}_tripdata")
+        failing.append(checked.where("not accepted").drop("accepted"))
+    quarantined = combined_trip_records(*failing)
+    columns = [c for c in quarantined.columns if c != "failed_tests"]
+    return materialize_table(spark, quarantined.select(*columns, "failed_tests"), "quarantined_trips", storage.table_dir("quarantined_trips"))
+
+
+def expected_fares(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
+    """Every trip of a month with its recorded fare and the one that earlier trips let expect."""
+    trips = _combined(Sources.read(spark, folder)).select(
+        "service_type", "VendorID", "pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID", "trip_distance",
+        "RatecodeID", "passenger_count", "source_file", "fare_amount")
+    return fares(trips, dt.date(year, month, 1))
+
+
+def feed_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Shifts in every numeric column of both services' trip files from one month to the next."""
+    src = Sources.read(spark, folder)
+    return reduce(DataFrame.unionByName, (drift(organise_trips(current_rows(src.raw[s], src.manifest, service=s, with_month=True), s)) for s in SERVICES))

@@ -256,10 +256,10 @@ def fact_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def trips_for_days(spark: SparkSession, folder: str,
                    from_date: _dt.date | str = "2023-12-01",
-                   to_date: _dt.date | str = "2023-12-31") -> DataFrame:
+                   to_date: _dt.date | str = "2023-12-31", table: str | None = None) -> DataFrame:
     """Fact trips of an inclusive pickup-date range, read from the day
-    partitions in range only."""
-    fact = _fact(spark, folder, "trips_for_days")[2]
+    partitions in range only.  ``table`` names a fact table that exists; without it, one is built."""
+    fact = spark.table(table) if table else _fact(spark, folder, "trips_for_days")[2]
     lo, hi = F.lit(from_date).cast("date"), F.lit(to_date).cast("date")
     return fact.where((F.col("pickup_date") >= lo) & (F.col("pickup_date") <= hi)).select(
         *FACT_COLUMNS)
