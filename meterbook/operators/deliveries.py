@@ -64,16 +64,26 @@ def current_files(manifest: DataFrame) -> DataFrame:
         F.col("current_landed_at").alias("landed_at"))
 
 
+#: So many landing paths are pushed to a trip scan one by one; Parquet takes no longer lists.
+PUSHED_PATHS = 10
+
+
 def attach_files(trips: DataFrame, files: DataFrame, with_month: bool = True) -> DataFrame:
     """Keep trip rows whose ``source_file`` is among ``files``; with
     ``with_month`` the file's ``data_month`` is added.
 
-    The smallest and largest landing path are pushed to the trip scan: landed
-    rows are stored file by file and paths begin with the landing date, so
-    Parquet statistics skip row groups outside that range.
+    Landed rows are stored file by file, so Parquet statistics skip the row groups of other
+    deliveries: the paths are pushed to the trip scan if they are few, as those of one month
+    are, and otherwise the range from the first to the last one.
     """
-    first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
-    trips = trips.where(F.col("source_file").between(F.lit(first), F.lit(last)))
+    paths = [r["source_file"] for r in files.select("source_file").limit(PUSHED_PATHS + 1).collect()]
+    if len(paths) <= PUSHED_PATHS:
+        trips = trips.where(F.col("source_file").isin(paths))
+        if not with_month:
+            return trips
+    else:
+        first, last = files.agg(F.min("source_file"), F.max("source_file")).first()
+        trips = trips.where(F.col("source_file").between(F.lit(first), F.lit(last)))
     if with_month:
         month = files.select("source_file", "data_month")
         return trips.join(month, "source_file", "inner").select(*trips.columns, "data_month")

@@ -10,6 +10,7 @@ the days lie.
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +61,11 @@ def swap_files(spark: SparkSession, raw: Mapping[str, DataFrame], removed: DataF
     name of the ``step``.  A step that was stopped has to be run again before any other and goes on from
     there.  Repeating a finished one changes nothing.
     """
-    steps, touched = storage.state_dir("trip_table_steps"), set()
+    steps = storage.state_dir("trip_table_steps")
     done = list_markers(spark, steps)
     turn = sum(name.startswith("finished-") for name in done)
-    for service in SERVICES:
+
+    def swap(service: str) -> set:
         old, new = (files.where(F.col("service") == service).select("source_file") for files in (removed, added))
         leaving = rename_timestamps(attach_files(raw[service], old, with_month=False), service)
         arriving = organise_trips(attach_files(raw[service], new, with_month=False), service)
@@ -73,11 +75,10 @@ def swap_files(spark: SparkSession, raw: Mapping[str, DataFrame], removed: DataF
             write_marker(spark, steps, f"{service}-begun")
             write_partitioned_clustered(arriving, path)
             write_marker(spark, steps, f"{service}-written")
-            touched |= days_of([arriving])
-            continue
+            return days_of([arriving])
         before, after = days_of([leaving]), days_of([arriving])
         if not before | after:
-            continue
+            return set()
         staged = storage.state_dir(f"staged/{service}/{turn}-{step}")
         if f"{service}-{turn}-{step}" not in done:
             kept = rows_of_days(spark, storage, service, before | after).join(old.unionByName(new), "source_file", "left_anti")
@@ -88,7 +89,10 @@ def swap_files(spark: SparkSession, raw: Mapping[str, DataFrame], removed: DataF
         lost = before - after
         if lost:
             empty_days(rows, path, lost - days_of([rows]))
-        touched |= before | after
+        return before | after
+
+    with ThreadPoolExecutor(max_workers=len(SERVICES)) as pool:
+        touched = set().union(*pool.map(swap, SERVICES))
     write_marker(spark, steps, f"finished-{turn}")
     return touched
 
