@@ -23,7 +23,9 @@ from pyspark.sql.window import Window
 from meterbook.llm.storage import checkpointed
 from meterbook.llm.text import SPACED, mix64, slices, word_hashes
 
-FREQUENT = 1 << 18
+FREQUENT = 1 << 20
+#: Hashes of n-grams lose the last of their eight bytes, so that their rows take less room in the shuffle.
+SPARED = np.uint64(8)
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +75,7 @@ def _grams(frequent: np.ndarray, counts: np.ndarray, start: float) -> Callable[[
                 parts.append((n, n.astype(float), text[pair[once]], grams[once]))
                 parts.append((-np.diff(firsts), known, np.arange(len(texts)), mix64(np.arange(len(texts), dtype=np.uint64) + words.sum())))
                 n, weight, text, grams = (np.concatenate(x) for x in zip(*parts))
-                yield pa.RecordBatch.from_arrays([pa.array(n), pa.array(weight), batch.column(0).take(pa.array(text + at)), pa.array(grams.view(np.int64))],
+                yield pa.RecordBatch.from_arrays([pa.array(n), pa.array(weight), batch.column(0).take(pa.array(text + at)), pa.array((grams >> SPARED).view(np.int64))],
                                                  ["n", "weight", "id", "gram"])
     return run
 

@@ -7,7 +7,7 @@ from meterbook.llm import scoring
 from meterbook.llm.scoring import backoff_scores
 
 
-@pytest.mark.parametrize("frequent", [1 << 18, 2])
+@pytest.mark.parametrize("frequent", [1 << 20, 2])
 def test_scores_against_counts(spark, words, monkeypatch, frequent):
     monkeypatch.setattr(scoring, "FREQUENT", frequent)
     texts = {1: "the cat sat on the mat", 2: "The cat ran", 3: "on the mat", 4: None, 5: "", 6: "unseen", 7: "the the the " * 9000}
