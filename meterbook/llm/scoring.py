@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from meterbook.llm.storage import checkpointed
 from meterbook.llm.text import SPACED, mix64, slices, word_hashes
 
 FREQUENT = 1 << 20
@@ -29,10 +28,11 @@ SPARED = np.uint64(8)
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often the words of every run of texts occur; word 0 stands for all of them."""
     for batch in batches:
         for _, texts in slices(batch.column(0)):
             words, n = np.unique(word_hashes(texts, SPACED)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(words, np.uint64(0)).view(np.int64)), pa.array(np.append(n, n.sum()))], ["word", "n"])
 
 
 def _per_text(text: np.ndarray, gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,10 +88,11 @@ def backoff_scores(docs: DataFrame, id: str = "doc_id", text: str = "text", *, b
     are scored as one document.  An empty table gives an empty result.
     """
     chosen = docs.select(F.col(id).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
-    words = checkpointed(chosen.select("text").mapInArrow(_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    total = words.agg(F.sum("n")).first()[0] or 1
-    top = words.orderBy(F.desc("n")).limit(FREQUENT).toArrow()
+    words = chosen.select("text").mapInArrow(_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    top = words.orderBy(F.desc("n"), "word").limit(FREQUENT + 1).toArrow()
     frequent, counts = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
+    total = max(1, counts[frequent == 0].sum())
+    frequent, counts = frequent[frequent != 0], counts[frequent != 0]
     order = np.argsort(frequent)
     grams = chosen.mapInArrow(_grams(frequent[order], counts[order], float(np.log(backoff / total))), "n long, weight double, id long, gram long")
     # A document has an n-gram once, so that none has more rows than there are documents: one in hundreds.
