@@ -94,7 +94,7 @@ def derive(record: bytes) -> list[tuple[str, str, str, str, bytes]]:
     text = body_text(headers, body)
     title = re.search(r"<title[^>]*>(.*?)</title", text, re.S | re.I)
     stated, found = field(source, "WARC-Payload-Digest"), digest(body)
-    about = {"source": dict(source), "status": status, "headers": [list(h) for h in headers], "title": " ".join(title[1].split()) if title else None,
+    about = {"source": [list(h) for h in source], "status": status, "headers": [list(h) for h in headers], "title": " ".join(title[1].split()) if title else None,
              "payload_digest": found, "payload_intact": stated == found if stated else None, "payload_length": len(body)}
     plain = "\n".join(page_lines(parse(text))) if "html" in field(headers, "Content-Type", "text/html") else text
     made = (("metadata", "application/json", json.dumps(about, ensure_ascii=False)), ("conversion", "text/plain", plain))
