@@ -9,9 +9,12 @@ the shard's medoid, and wherever the search comes within range of the vector, on
 through all neighbours that are in range too.  Similarities are computed in double
 precision, so no pair below the limit is linked.
 
-A pair counts in the first shard that both vectors share.  Tasks return numbers of
-links and a spanning forest, never pairs.  Shards with more than `CELL` vectors are
-cut into blocks, and a task gets two of them.
+A pair counts in the first shard that both vectors share, which knows their neighbours
+from all others.  Tasks return numbers of links and a spanning forest, never pairs.
+Where `MOST_SHARDS` shards would be too large, each is dealt to smaller ones round
+vectors of its own, so a shard's size doesn't grow with the table.  Only groups of
+vectors that are nearly all alike stay larger than `CELL`: they are cut into blocks,
+and a task gets two of them.
 """
 
 from __future__ import annotations
@@ -27,11 +30,12 @@ from meterbook.llm.graph import components
 from meterbook.llm.storage import checkpointed
 
 SHARD, MOST_SHARDS, SAMPLE = 400, 4096, 20_000
-CELL = 2048
+CELL, PART = 2048, 16_384
 NEAR, FAR, CANDIDATES, ALPHA = 16, 6, 48, 1.2
 #: Best vectors that a search goes on from, and vectors that are searched for at once.
 BEAM, QUERIES = 12, 128
-AUDITED, RECALL = 200, 0.97
+#: Vectors whose links are audited, how many links a vector of no large group has at most, and the share to be found.
+AUDITED, FEW, RECALL = 1000, 50, 0.97
 
 
 def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -54,6 +58,26 @@ def centres(sample: np.ndarray, n: int) -> np.ndarray:
     return found
 
 
+def overlap_needed(sample: np.ndarray, middles: np.ndarray, similarity: float, least: int) -> int:
+    """In how many shards every vector must be, so that nearly all pairs of just that similarity share one.
+
+    It is tried with vectors of the sample, each moved towards another one.
+    """
+    chance = np.random.default_rng(2)
+    one, other = sample[chance.integers(0, len(sample), (2, AUDITED))]
+    aside = other - (one * other).sum(1, keepdims=True) * one
+    length = np.linalg.norm(aside, axis=1)
+    one, aside = one[length > 1e-6], (aside / np.maximum(length, 1e-6)[:, None])[length > 1e-6]
+    moved = similarity * one + np.sqrt(max(0.0, 1 - similarity ** 2)) * aside
+    near, far = (np.argsort(-(x @ middles.T), axis=1, kind="stable") for x in (one, moved))
+    overlap = min(least, len(middles))
+    while overlap < len(middles) and len(one):
+        if np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(near[:, :overlap], far[:, :overlap])]) >= (1 + RECALL) / 2:
+            break
+        overlap += 1
+    return overlap
+
+
 def _deal(middles: np.ndarray, overlap: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,6 +88,38 @@ def _deal(middles: np.ndarray, overlap: int) -> Callable[[Iterator[pa.RecordBatc
     return run
 
 
+def _deal_again(overlap: int, similarity: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def run(rows: pa.Table, middles: pa.Table) -> pa.Table:
+        near = [[{"far": 0.0, "shard": -1 - s}] for s in rows["shard"].to_pylist()]
+        if rows.num_rows and middles.num_rows:
+            middles = middles.sort_by("middle")
+            names, centre = middles["middle"].to_numpy(), matrix(middles["centre"])
+            # Vectors that are near one another make one middle, so that their group isn't parted.
+            apart = np.array([not (centre[:k] @ centre[k] >= similarity).any() for k in range(len(centre))])
+            names, centre = names[apart], centre[apart]
+            for at in range(0, rows.num_rows, 2048):
+                far = 1 - matrix(rows["vector"].slice(at, 2048)) @ centre.T
+                best = np.argsort(far, axis=1, kind="stable")[:, :overlap]
+                near[at:at + len(far)] = [[{"far": f[k], "shard": names[k]} for k in b] for f, b in zip(far, best)]
+        return pa.table({"id": rows["id"], "vector": rows["vector"], "near": pa.array(near, pa.list_(pa.struct([("far", pa.float64()), ("shard", pa.int64())])))})
+    return run
+
+
+def _smaller_shards(dealt: DataFrame, overlap: int, similarity: float) -> DataFrame:
+    """The same rows, with the nearest of the shards that each shard is dealt to; these are named for the vector in their middle."""
+    placed = checkpointed(dealt.select("id", "vector", F.explode("shards").alias("shard")))
+    sizes = placed.groupBy("shard").agg(F.count("*").alias("size"))
+    parts = F.ceil(F.col("size") / PART)
+    placed = placed.join(F.broadcast(sizes), "shard").withColumn("part", F.pmod(F.xxhash64("id", F.lit(2)), parts))  # at most MOST_SHARDS sizes
+    middles = (placed.where(F.pmod(F.xxhash64("id", F.lit(3)), "size") < F.least(F.ceil(F.col("size") / SHARD), F.lit(MOST_SHARDS)))
+               .select(F.col("shard").alias("of"), F.col("id").alias("middle"), F.col("vector").alias("centre"),
+                       F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("place")))
+    near = placed.groupBy("shard", "part").cogroup(middles.groupBy("of", "place")).applyInArrow(
+        _deal_again(overlap, similarity), "id long, vector array<double>, near array<struct<far:double,shard:long>>")
+    near = near.groupBy("id").agg(F.first("vector").alias("vector"), F.array_sort(F.flatten(F.collect_list("near"))).alias("near"))
+    return near.select("id", "vector", F.slice(F.array_distinct("near.shard"), 1, overlap).alias("shards"))
+
+
 def neighbours(vectors: np.ndarray) -> np.ndarray:
     """For every vector, up to NEAR pruned and FAR random neighbours; -1 fills up."""
     n = len(vectors)
@@ -146,9 +202,14 @@ def _search(similarity: float) -> Callable[[pa.Table], pa.Table]:
         graph = np.full((n, int(rank.max(initial=0)) + 1), -1)
         graph[owner, rank] = place
         one, other = in_range(vectors, graph, similarity)
+        # Neighbours in range count even where the search didn't get to them.
+        close = np.concatenate([np.einsum("ij,ij->i", vectors[owner[k:k + 16384]], vectors[place[k:k + 16384]]) for k in range(0, len(owner), 16384)] or [np.zeros(0)])
+        one, other = np.concatenate([one, owner[close >= similarity]]), np.concatenate([other, place[close >= similarity]])
         pair = np.unique(np.concatenate([one * n + other, other * n + one]))
         one, other = pair // n, pair % n
-        shards = np.array(table["shards"].to_pylist())
+        shards = table["shards"].to_pylist()
+        most = max(map(len, shards))
+        shards = np.array([row + row[-1:] * (most - len(row)) for row in shards])
         common = np.full(len(one), np.iinfo(np.int64).max)
         for k in range(shards.shape[1]):
             mine = shards[one, k]
@@ -173,7 +234,7 @@ def _cells(dealt: DataFrame) -> DataFrame:
     """Rows for every task that needs a vector: one for each shard, several where shards are cut into blocks."""
     placed = dealt.withColumn("shard", F.explode("shards"))
     sizes = placed.groupBy("shard").agg(F.when(F.count("*") > CELL, F.ceil(F.count("*") * 2 / CELL)).otherwise(1).alias("blocks"))
-    return (placed.join(F.broadcast(sizes), "shard")  # at most MOST_SHARDS rows
+    return (placed.join(sizes, "shard")
             .withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks"))
 
@@ -188,6 +249,12 @@ def _brute(queries: np.ndarray, similarity: float) -> Callable[[Iterator[pa.Reco
     return run
 
 
+def _recall(wanted: dict[int, int], got: dict[int, int]) -> float:
+    """The mean share of its links that a vector has, over those with few links or over the others, whichever is lower."""
+    shares = [(n > FEW, min(1.0, got.get(id, 0) / n)) for id, n in wanted.items()]
+    return min((float(np.mean([s for m, s in shares if m == many])) for many in {m for m, _ in shares}), default=1.0)
+
+
 def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embedding", *, similarity: float = 0.95, overlap: int = 2) -> DataFrame:
     """One row per vector: id, n_links, component_id, kept.
 
@@ -197,8 +264,11 @@ def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
     or non-finite components are linked with nothing, and so are rows with a null
     id, whose component is null.  Of rows that share an id, one counts.
 
-    After each run, the links of `AUDITED` vectors are counted against all others; if
-    fewer than `RECALL` of them were found, the run is repeated with twice the overlap.
+    Every vector is in ``overlap`` shards, or in more if pairs of just that similarity
+    would be parted too often.  After each run, the links of `AUDITED` vectors are
+    compared with those among all rows, vector by vector, so that large groups don't
+    hide what others miss.  If vectors with few or with many links lack more than
+    1 - `RECALL` of them on average, the run is repeated with twice the overlap.
     """
     every = rows.select(F.col(id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     usual = every.where("size(vector) > 0").groupBy(F.size("vector")).count().orderBy(F.desc("count"), F.desc("size(vector)")).first()
@@ -211,19 +281,22 @@ def near_duplicates(rows: DataFrame, id: str = "vec_id", vector: str = "embeddin
     sample = matrix(sound.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toArrow()["vector"])
     middles = centres(sample, min(MOST_SHARDS, len(sample), 1 + n // SHARD))
     audited = sound.orderBy(F.xxhash64("id", F.lit(1))).limit(AUDITED).toArrow()
-    truth = sound.select("vector").mapInArrow(_brute(matrix(audited["vector"]), similarity), "query long, n long").groupBy("query").agg(F.sum("n")).collect()
-    wanted = sum(n for _, n in truth) - audited.num_rows
+    # Pairs on the very limit may be rounded to either side of it.
+    truth = sound.select("vector").mapInArrow(_brute(matrix(audited["vector"]), similarity + 1e-12), "query long, n long").groupBy("query").agg(F.sum("n")).collect()
+    ids = audited["id"].to_pylist()
+    wanted = {ids[query]: n - 1 for query, n in truth if n > 1}
+    overlap = overlap_needed(sample, middles, similarity, overlap)
     while True:
-        overlap = min(overlap, len(middles))
-        cells = checkpointed(_cells(sound.mapInArrow(_deal(middles, overlap), "id long, vector array<double>, shards array<long>")))
+        dealt = sound.mapInArrow(_deal(middles, overlap), "id long, vector array<double>, shards array<long>")
+        cells = checkpointed(_cells(_smaller_shards(dealt, overlap, similarity) if n > SHARD * MOST_SHARDS else dealt))
         graph = cells.groupBy("shard", "low", "high").applyInArrow(_graph, "id long, near array<long>")
         graph = graph.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
         links = checkpointed(cells.join(graph, "id").groupBy("shard", "low", "high").applyInArrow(_search(similarity), "id long, links long, first long"))
         totals = links.groupBy("id").agg(F.sum("links").alias("n_links"))
-        got = totals.where(F.col("id").isin(audited["id"].to_pylist())).agg(F.sum("n_links")).first()[0] or 0
-        if got >= RECALL * wanted or overlap == len(middles):
+        got = dict(totals.where(F.col("id").isin(list(wanted))).collect()) if wanted else {}
+        if overlap == len(middles) or _recall(wanted, got) >= RECALL:
             break
-        overlap *= 2
+        overlap = min(2 * overlap, len(middles))
     reached = components(links.select(F.col("id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("node", "id")
     component = F.coalesce("component", "id")
     return (every.join(totals, "id", "left").join(reached, "id", "left")
