@@ -3,7 +3,7 @@
 Every source is cut into shards, and every shard into blocks of nearly equal
 numbers of words.  Blocks are the seats: sources get theirs by the highest
 quotients of their targets, then the shards of a source by those of their
-sizes.  A shard's quota is laid evenly round the ring of its blocks from a
+sizes, in groups first where there are many.  A shard's quota is laid evenly round the ring of its blocks from a
 seeded place on, over documents in a seeded order, so that no block is taken
 more than once above any other, and reruns agree.
 """
@@ -18,6 +18,8 @@ from meterbook.llm.storage import checkpointed
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHARD_WORDS = 1 << 20
+#: Shards of a source that get their blocks together, so that no task has to rank all shards of a large source.
+GROUP = 2000
 #: Most words of a block, and the least number of blocks that an average source should have.
 BLOCK_WORDS, BLOCKS_A_SOURCE = 2048, 500
 
@@ -94,9 +96,14 @@ def mix(docs: DataFrame, id: str = "doc_id", text: str = "text", source: str = "
     by_source = by_source.withColumn("votes", F.col("target") * F.col("all_blocks") / F.col("source_size")).withColumn("one", F.lit(1))
     seats = F.round(F.sum("votes").over(Window.partitionBy("one"))).cast("long")
     by_source = apportion(by_source, seats, (F.col("all_blocks") * int(most)), ["one"], ["source"])
-    shards = (shards.join(by_source.select("source", "all_blocks", F.col("quota").alias("source_quota")), "source")
-              .withColumn("votes", F.col("source_quota") * F.col("blocks") / F.col("all_blocks")))
-    quotas = apportion(shards, F.col("source_quota"), F.col("blocks") * int(most), ["source"], ["shard"]).select(
+    shards = shards.withColumn("group", F.floor(F.col("shard") / GROUP))
+    groups = (shards.groupBy("source", "group").agg(F.sum("blocks").alias("group_blocks"))
+              .join(by_source.select("source", "all_blocks", F.col("quota").alias("source_quota")), "source")
+              .withColumn("votes", F.col("source_quota") * F.col("group_blocks") / F.col("all_blocks")))
+    groups = apportion(groups, F.col("source_quota"), F.col("group_blocks") * int(most), ["source"], ["group"])
+    shards = (shards.join(groups.select("source", "group", "group_blocks", F.col("quota").alias("group_quota")), ["source", "group"])
+              .withColumn("votes", F.col("group_quota") * F.col("blocks") / F.col("group_blocks")))
+    quotas = apportion(shards, F.col("group_quota"), F.col("blocks") * int(most), ["source", "group"], ["shard"]).select(
         "source", "shard", "length", "blocks", "quota", F.pmod(F.xxhash64(F.lit(seed), "source", "shard"), "blocks").alias("turn"))
 
     order = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "id"), "id", "size")

@@ -1,5 +1,8 @@
 from collections import defaultdict
 
+import pytest
+
+from meterbook.llm import mixing
 from meterbook.llm.mixing import mix
 
 
@@ -20,7 +23,10 @@ def targets(sizes, weights=(5, 2, 1), share=1.5, most=2):
     return out
 
 
-def test_sources_reach_their_targets(spark):
+@pytest.mark.parametrize("shard_words", [1 << 20, 2000])
+def test_sources_reach_their_targets(spark, monkeypatch, shard_words):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", shard_words)
+    monkeypatch.setattr(mixing, "GROUP", 8)  # with small shards, the larger sources have several groups
     rows = [(k, "word " * (k * 7919 % 300), ["hot", "b", "é", None, "tiny"][0 if k % 3 else k % 5]) for k in range(1500)]
     rows += [(None, "a b c", "b"), (9, "x", "b"), (9, "x", "b"), (5000, None, "b"), (5001, "", None), (5002, "w " * 60000, "hot")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, source string, size int")
