@@ -6,7 +6,7 @@ to find all places where it may stand: its rarest, by the number of documents
 that have it.  The place of the shingle then tells where the window would
 begin.  It has to lie within the document, and all its words are compared.
 
-The benchmark is taken in blocks of at most `BLOCK_BYTES` of text.  Each block
+The benchmark is taken in blocks of about `BLOCK_BYTES` of different texts at most.  Each block
 goes to every task and all documents pass by it; its size doesn't depend on
 that of either table.  More blocks mean more passes in the same tasks, without
 a shuffle.
@@ -32,7 +32,7 @@ class Windows:
     """The distinct windows of a block of items, and the items that each comes from."""
 
     def __init__(self, items: pa.Table, size: int) -> None:
-        self.size, self.ids = size, items["id"].to_pylist()
+        self.size, self.ids = size, items["ids"].to_pylist()
         texts = next((t for _, t in slices(items["text"], 1 << 40)), pa.array([], pa.large_string()))
         self.words, firsts = word_hashes(texts, ALPHANUMERIC)
         self.left = words_left(firsts)
@@ -133,14 +133,14 @@ def _mark(windows: Windows) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                         hit[firsts[i] + span["first"]:firsts[i] + span["end"]] = True
                 doc = np.searchsorted(firsts, start, "right") - 1
                 for d, w in np.unique(np.stack([doc, window]), axis=1).T:
-                    items[d].update(windows.ids[k] for k in windows.item[windows.item_from[w]:windows.item_from[w + 1]])
+                    items[d].update(*(windows.ids[k] for k in windows.item[windows.item_from[w]:windows.item_from[w + 1]]))
                 spans = [[] for _ in items]
                 for i in np.unique(np.searchsorted(firsts, np.flatnonzero(hit), "right") - 1):
                     turns = np.flatnonzero(np.diff(np.concatenate([[0], hit[firsts[i]:firsts[i + 1]].astype(np.int8), [0]])))
                     spans[i] = [{"first": a, "end": b} for a, b in turns.reshape(-1, 2).tolist()]
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), part.column(1), pa.array(np.diff(firsts)), pa.array(spans, pa.list_(SPAN)),
-                    pa.array([sorted(x - {None}) for x in items], pa.list_(pa.string()))], ["id", "text", "n_words", "spans", "items"])
+                    pa.array([sorted(x) for x in items], pa.list_(pa.string()))], ["id", "text", "n_words", "spans", "items"])
     return run
 
 
@@ -158,6 +158,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     """
     chosen = docs.select(F.col(id).alias("id"), F.col(text).cast("string").alias("text"))
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).cast("string").alias("text")).where("text is not null")
+    items = items.groupBy("text").agg(F.collect_set("id").alias("ids"))  # without null ids
     blocks = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 2 // BLOCK_BYTES
     out = chosen.withColumns({"n_words": F.lit(0).cast("long"), "spans": F.array().cast("array<struct<first:long,end:long>>"),
                               "items": F.array().cast("array<string>")})

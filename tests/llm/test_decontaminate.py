@@ -31,7 +31,7 @@ def check(spark, words, docs, items):
 def test_windows_equal_those_found_by_looking_everywhere(spark, words, monkeypatch):
     chance = random.Random(3)
     text = lambda n: " ".join(chance.choice(["a", "b", "The", "x1", "é", "long-word", "end."]) for _ in range(n))
-    items = [(k, text(chance.choice([0, 1, 2, 3, 9, 10, 11, 25]))) for k in range(30)] + [(3, "again and again"), (None, "no name here"), (77, None), (78, "!?")]
+    items = [(k, text(chance.choice([0, 1, 2, 3, 9, 10, 11, 25]))) for k in range(30)] + [(3, "again and again"), (4, "again and again"), (None, "no name here"), (77, None), (78, "!?")]
     docs = [text(60) for _ in range(20)] + [f"{text(5)} {items[k][1].upper()}, {text(5)}" for k in range(30)] + [None, "", "again, AND again", "no name here", "x " * 30000]
     check(spark, words, docs, items)
     monkeypatch.setattr(decontaminate, "BLOCK_BYTES", 200)  # several passes
