@@ -12,12 +12,12 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from meterbook.functions.columns import file_name
@@ -276,7 +276,8 @@ def apply_deliveries(spark: SparkSession, raw: DataFrame, service: str, data_mon
     Only the last delivery of each file name can survive, so those are
     organised together in one job and written with a dynamic overwrite of
     their file-name sub-folders; the end state equals applying them one by
-    one.  A surviving delivery without rows still empties its file name.
+    one.  A surviving delivery without rows still empties its file name; rows are
+    counted while they are written, so that the landed rows are read once.
     """
     latest = {}
     for d in deliveries:
@@ -285,11 +286,11 @@ def apply_deliveries(spark: SparkSession, raw: DataFrame, service: str, data_mon
     rows = raw.where(F.col("source_file").isin(paths))
     organised = organise_trips(rows, service)
     target = storage.month_dir(service, data_month.year, data_month.month)
-    present = {r["source_file"] for r in rows.select("source_file").distinct().collect()}
-    if present:
-        replace_file_rows(organised.where(F.col("source_file").isin(list(present))), target)
-    for name, path in latest.items():
-        if path not in present:
+    written = Observation()
+    counts = [F.count_if(F.col("source_file") == path).alias(f"file_{k}") for k, path in enumerate(paths)]
+    replace_file_rows(organised.observe(written, *counts), target)
+    for k, name in enumerate(latest):
+        if not written.get.get(f"file_{k}"):
             # a delivery without rows still replaces its predecessor's rows
             empty_file(spark, organised, target, name)
 
@@ -300,6 +301,17 @@ def empty_file(spark: SparkSession, template: DataFrame, month_dir: str, source_
     template.limit(0).coalesce(1).write.mode("overwrite").parquet(f"{month_dir}/file_name={name}")
 
 
+def landing_steps(manifest: DataFrame, size: int) -> Iterator[list[Row]]:
+    """The manifest's deliveries in landing order, so many at a time; only one step is held at once."""
+    files = manifest.select("file_id", "source_file", "service", "data_month", "landed_at")
+    order = ["landed_at", "source_file", "file_id"]
+    step = files.orderBy(*order).limit(size).collect()
+    while step:
+        yield step
+        last = F.struct(*(F.lit(step[-1][c]).cast(files.schema[c].dataType).alias(c) for c in order))
+        step = files.where(F.struct(*order) > last).orderBy(*order).limit(size).collect()
+
+
 def backfill_months(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: DataFrame,
                     storage: Storage, zone_table: str = ZONE_TABLE,
                     max_deliveries: int | None = None, batch_size: int = 64,
@@ -320,14 +332,13 @@ def backfill_months(spark: SparkSession, raw: Mapping[str, DataFrame], manifest:
     manifest = remaining_deliveries(spark, manifest, storage)
     ledger = storage.state_dir("backfill_ledger")
     done = applied_deliveries(spark, ledger)
-    order = (manifest.select("file_id", "source_file", "service", "data_month", "landed_at")
-             .orderBy("landed_at", "source_file").collect())
-    todo = [d for d in order if d["file_id"] not in done]
-    stop_early = max_deliveries is not None and len(todo) > max_deliveries
-    if max_deliveries is not None:
-        todo = todo[:max_deliveries]
-    for start in range(0, len(todo), max(1, batch_size)):
-        step = todo[start:start + max(1, batch_size)]
+    left, stop_early = max_deliveries, False
+    for landed in landing_steps(manifest, max(1, batch_size)):
+        step = [d for d in landed if d["file_id"] not in done]
+        if left is not None:
+            if len(step) > left:
+                step, stop_early = step[:left], True
+            left -= len(step)
         groups: dict[tuple, list] = {}
         for d in step:
             groups.setdefault((d["service"], d["data_month"]), []).append(d)
@@ -339,8 +350,8 @@ def backfill_months(spark: SparkSession, raw: Mapping[str, DataFrame], manifest:
 
             for job in [pool.submit(finish, *group, ds) for group, ds in groups.items()]:
                 job.result()
-    if stop_early:
-        return None
+        if stop_early:
+            return None
     return rebuild_outputs(spark, storage, zone_table)
 
 
