@@ -32,6 +32,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def streamed_table(folder: str, name: str) -> str:
+    """Where a file stream finds the table ``name``, whether ``folder/name.parquet`` is a file or a
+    folder of files.  Streams take single files only by a pattern, so this is one that fits the name alone."""
+    return f"{folder.rstrip('/')}/{{{name}.parquet}}"
+
+
 def scan_month(spark: SparkSession, root: str, service: str, year: int,
                month: int) -> DataFrame:
     """Read one service's raw monthly files,

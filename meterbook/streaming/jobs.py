@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterbook.functions.schemas import DAILY_REVENUE_COLUMNS, FACT_COLUMNS
 from meterbook.plans.loads import load_zone_lookup
 from meterbook.plans.queries import Sources
+from meterbook.sources.landing import streamed_table
 from meterbook.sources.storage import Storage
 from meterbook.streaming.file_ingest import ingest_new_files as run_ingest
 from meterbook.streaming.incremental import (
@@ -45,9 +46,8 @@ def extract_delta(spark: SparkSession, folder: str, until: _dt.datetime | None =
 def ingest_new_files(spark: SparkSession, folder: str, service: str = "yellow") -> DataFrame:
     """Stream the service's landed trip files into organised output."""
     storage = Storage.fresh(spark, f"ingest_new_{service}_files")
-    return run_ingest(spark, folder, storage.output_dir(f"{service}_stream"),
-                      storage.state_dir(f"{service}_stream_checkpoint"), service=service,
-                      file_glob=f"{service}_tripdata.parquet")
+    return run_ingest(spark, streamed_table(folder, f"{service}_tripdata"), storage.output_dir(f"{service}_stream"),
+                      storage.state_dir(f"{service}_stream_checkpoint"), service=service)
 
 
 def _live(spark, folder, job, table, make_builder, ts_col):
@@ -55,7 +55,7 @@ def _live(spark, folder, job, table, make_builder, ts_col):
     storage = Storage.fresh(spark, job)
     live = LiveDayTable(spark, lambda: Sources.read(spark, folder).raw, storage.table_dir(table), storage.state_dir("ledger"),
                         make_builder(src, storage), ts_col, name=table)
-    live.follow(folder, storage.state_dir("checkpoint"), manifest_glob="landed_files.parquet")
+    live.follow(streamed_table(folder, "landed_files"), storage.state_dir("checkpoint"))
     return live.read()
 
 

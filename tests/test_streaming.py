@@ -195,3 +195,20 @@ def test_live_table_counts_trips_that_land_after_it_was_made(spark, scratch_dir)
         trips.join(first, "source_file", "left_anti").select(*trips.columns).write.mode("append").parquet(f"{landed}/{service}")
     live.apply(src.manifest.join(first, "source_file", "left_anti"), 1)
     assert _rows(live.read().select(*DAILY_REVENUE_COLUMNS)) == _rows(queries.daily_zone_revenue(spark, folder))
+
+
+def _tables_in_folders(spark, folder):
+    """Three days of trips, every table kept as a folder of files."""
+    src = data_folder("sf0.001")
+    for name, time in (("yellow_tripdata", "tpep_pickup_datetime"), ("green_tripdata", "lpep_pickup_datetime"), ("landed_files", None), ("zone_lookup", None)):
+        table = spark.read.parquet(f"{src}/{name}.parquet")
+        if time:
+            table = table.where(F.col(time).between(dt.datetime(2023, 12, 1), dt.datetime(2023, 12, 4)))
+        table.repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_live_daily_revenue_takes_tables_kept_as_folders(spark, scratch_dir):
+    from meterbook.streaming import jobs
+    folder = _tables_in_folders(spark, scratch_dir)
+    assert _rows(jobs.stream_daily_zone_revenue(spark, folder)) == _rows(queries.daily_zone_revenue(spark, folder)) != []
