@@ -212,3 +212,10 @@ def test_live_daily_revenue_takes_tables_kept_as_folders(spark, scratch_dir):
     from meterbook.streaming import jobs
     folder = _tables_in_folders(spark, scratch_dir)
     assert _rows(jobs.stream_daily_zone_revenue(spark, folder)) == _rows(queries.daily_zone_revenue(spark, folder)) != []
+
+
+def test_live_fact_takes_tables_kept_as_folders(spark, scratch_dir):
+    from meterbook.streaming import jobs
+    folder = _tables_in_folders(spark, scratch_dir)
+    assert jobs.ingest_new_files(spark, folder).count() == spark.read.parquet(f"{folder}/yellow_tripdata.parquet").count() > 0
+    assert _rows(jobs.stream_fact_trips(spark, folder)) == _rows(queries.fact_trips(spark, folder)) != []
