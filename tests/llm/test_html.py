@@ -51,3 +51,11 @@ def test_deep_and_long_pages(spark):
     text = {r.page_id: r.text for r in page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert all(text[k] == f"deep {k}" for k in range(0, 12, 2))
     assert all(text[k] == "\n".join([f"line {k}"] * 20000) for k in range(1, 12, 2))
+
+
+def test_long_pages_are_matched_like_short_ones():
+    from meterbook.llm.html import match
+    for n in (5, 300):
+        plain, shifted = (parse(f"<main>{before}{'<p>x<h2>y</h2>' * n}</main>") for before in ("", "<div>z</div>" * 15))
+        size, pairs = match(plain, shifted)
+        assert size == len(pairs) == 2 + 2 * n
