@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from meterbook.functions.columns import surrogate_key
 from meterbook.functions.schemas import ACCEPTED_PAYMENT_TYPES
 from meterbook.plans.models import TRIP_KEY_COLUMNS
+from meterbook.sources.shared import checkpointed, written
+
+#: So many hashes of shared keys are sent to the trips at most, some 100 MB; for more of them the trips are shuffled.
+SENT_HASHES = 4_000_000
 
 
 def _row_digest(columns: list[str]) -> Column:
@@ -18,19 +22,26 @@ def _row_digest(columns: list[str]) -> Column:
 def repeated_keys(trips: DataFrame) -> DataFrame:
     """The trips with ``_repeats``: whether their trip key fails to be unique.
 
-    Of identical trips one passes; if trips that differ share a key, all of them fail.  Keys are
-    counted with a digest of their rows, so that only those held more than once are looked at
-    again, and identical trips are counted, not gathered.
+    Of identical trips one passes; if trips that differ share a key, all of them fail.  Only short
+    hashes of the keys are counted over all trips.  Trips whose hash is held once have a key of their own and
+    stay where they are.  The others are stored apart and counted by their whole keys with a digest of their
+    rows, and identical trips are counted, not gathered.
     """
     columns = trips.columns
-    keyed = trips.withColumn("_key", surrogate_key(*TRIP_KEY_COLUMNS))
-    held = (keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), F.min(_row_digest(columns)).alias("_first"), F.max(_row_digest(columns)).alias("_last"))
+    keyed = trips.withColumn("_hash", F.xxhash64(surrogate_key(*TRIP_KEY_COLUMNS)))
+    shared = checkpointed(keyed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"))
+    if shared.count() <= SENT_HASHES:
+        shared = F.broadcast(shared)
+    alone = keyed.join(shared, "_hash", "left_anti").select(*columns, F.lit(False).alias("_repeats"))
+
+    suspects = written(keyed.join(shared, "_hash", "left_semi").select(*columns), "shared-keys").withColumn("_key", surrogate_key(*TRIP_KEY_COLUMNS))
+    held = (suspects.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"), F.min(_row_digest(columns)).alias("_first"), F.max(_row_digest(columns)).alias("_last"))
             .where("_n > 1").select("_key", (F.col("_first") == F.col("_last")).alias("_same")))
-    marked = keyed.join(held, "_key", "left").drop("_key")
+    marked = suspects.join(held, "_key", "left").drop("_key")
     copies = marked.where("_same").groupBy(*columns).agg(F.count(F.lit(1)).cast("int").alias("_n"))
     counted = copies.select(*columns, F.explode(F.transform(F.sequence(F.lit(1), "_n"), lambda k: k > 1)).alias("_repeats"))
     others = marked.where("_same is null or not _same").select(*columns, F.col("_same").isNotNull().alias("_repeats"))
-    return others.unionByName(counted)
+    return alone.unionByName(others).unionByName(counted)
 
 
 def failed_tests(trips: DataFrame, zones: DataFrame, unique: bool) -> DataFrame:

@@ -53,3 +53,16 @@ def test_missing_values_and_repeats(spark):
     trips = models.organise_trips(raw.selectExpr("*", "cast(null as timestamp_ntz) tpep_pickup_datetime"), "yellow")
     found = Counter((r.VendorID, r.failed_tests) for r in analysis.failed_tests(trips, zones, unique=True).collect())
     assert found == {(None, ""): 1, (None, "tripid unique"): 2, (2, "tripid unique"): 2, (3, "pulocationid relationships"): 1}
+
+
+@pytest.mark.parametrize("sent", [0, 1000])
+def test_trips_with_keys_of_their_own_stay_in_place(spark, monkeypatch, sent):
+    from meterbook.operators import quarantine
+    monkeypatch.setattr(quarantine, "SENT_HASHES", sent)
+    raw = spark.createDataFrame([(k // 2 if k < 8 else k, float(k % 3 == 0)) for k in range(100)], "VendorID long, fare_amount double")
+    trips = models.organise_trips(raw.selectExpr("*", "cast(null as timestamp_ntz) tpep_pickup_datetime"), "yellow")
+    marked = quarantine.repeated_keys(trips)
+    keys = Counter((k // 2 if k < 8 else k, k % 3 == 0) for k in range(100))
+    assert Counter(r.VendorID for r in marked.collect() if r._repeats) == Counter({k: n - 1 for (k, _), n in keys.items() if n > 1})
+    plan = quarantine.repeated_keys(trips)._jdf.queryExecution().optimizedPlan().toString()
+    assert ("LeftAnti" in plan) and (("broadcast" in plan) == (sent > 0))
