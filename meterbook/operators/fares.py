@@ -42,6 +42,7 @@ def expected_fares(trips: DataFrame, start: dt.date) -> DataFrame:
 
     month = timed.where((F.col("pickup_datetime") >= first) & (F.col("pickup_datetime") < F.add_months(F.lit(start), 1).cast("timestamp_ntz")))
     metered = F.when(F.col("_usable"), F.expr("_base + _per_mile * trip_distance + _per_minute * _minutes"))
-    priced = month.join(tariffs.withColumnRenamed("service_type", "_service"), (F.col("service_type") == F.col("_service")) & F.col("RatecodeID").eqNullSafe(F.col("_code")), "left")
-    return priced.join(usual, "service_type", "left").select(
+    # There is a row per service and rate code only; sent to the trips, they leave these where they are, however many a service has.
+    priced = month.join(F.broadcast(tariffs.withColumnRenamed("service_type", "_service")), (F.col("service_type") == F.col("_service")) & F.col("RatecodeID").eqNullSafe(F.col("_code")), "left")
+    return priced.join(F.broadcast(usual), "service_type", "left").select(
         *trips.columns, F.round(F.coalesce(metered, "_median", "_usual", F.lit(0.0)), 2).alias("expected_fare"))

@@ -40,6 +40,17 @@ def test_later_fares_teach_nothing(spark):
     assert plain and plain == other
 
 
+def test_trips_are_not_gathered_by_service(spark):
+    trips = fare_inputs(spark, "sf0.001")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if there were too many trips and tariffs to tell
+    try:
+        shuffled = expected_fares(trips.localCheckpoint(), START)
+        assert "SortMergeJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_odd_trips_get_a_usual_fare(spark):
     at = lambda day, hour=0: dt.datetime(2023, 11, day, hour)
     kind = "service_type string, RatecodeID int, pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, trip_distance double, fare_amount double"
