@@ -22,7 +22,7 @@ from meterbook.operators.deliveries import attach_files
 from meterbook.plans.models import organise_trips
 from meterbook.sources.markers import list_markers, write_marker
 from meterbook.sources.storage import Storage
-from meterbook.sources.tables import empty_days, has_files, overwrite_partitions, write_partitioned_clustered
+from meterbook.sources.tables import by_day, empty_days, has_files, overwrite_partitions, write_partitioned_clustered
 
 CLUSTER = ("pickup_month", "PULocationID")
 
@@ -73,7 +73,9 @@ def swap_files(spark: SparkSession, raw: Mapping[str, DataFrame], removed: DataF
         if not has_files(spark, path) or f"{service}-begun" in done and f"{service}-written" not in done:
             # Nothing is there to be kept, so the table can be written at once, and again after a stop.
             write_marker(spark, steps, f"{service}-begun")
-            write_partitioned_clustered(arriving, path)
+            # Trips are exchanged as they landed; what is derived from them would only add to that.
+            landed = rename_timestamps(attach_files(raw[service], new, with_month=False), service)
+            write_partitioned_clustered(organise_trips(by_day(landed), service), path, laid_out=True)
             write_marker(spark, steps, f"{service}-written")
             return days_of([arriving])
         before, after = days_of([leaving]), days_of([arriving])

@@ -36,7 +36,7 @@ from meterbook.sources.landing import landed_month_files, read_files
 from meterbook.sources.markers import list_markers, write_marker
 from meterbook.sources.storage import Storage
 from meterbook.sources.tables import (
-    empty_days, has_files, materialize_table, materialize_view, overwrite_partitions,
+    by_day, empty_days, has_files, materialize_table, materialize_view, overwrite_partitions,
     publish_partitioned, read_history, register_external, replace_file_rows,
     write_daily_partitioned, write_month, write_partitioned_clustered,
 )
@@ -378,12 +378,17 @@ def stage_models(spark: SparkSession, organised_green: DataFrame, organised_yell
 
 
 def build_fact_table(spark: SparkSession, views: Mapping[str, DataFrame], storage: Storage,
-                     table: str = "fact_trips") -> DataFrame:
-    """Rebuild the whole fact table, partitioned by pickup date."""
-    fact = fact_trips(views["stg_green_tripdata"], views["stg_yellow_tripdata"],
+                     table: str = "fact_trips", from_days: bool = False) -> DataFrame:
+    """Rebuild the whole fact table, partitioned by pickup date.
+
+    With ``from_days`` the staged trips come from trip tables kept by day.  Then yellow ones lie together
+    already, and only the green ones, which deduplication scatters, are exchanged for the write.
+    """
+    green = views["stg_green_tripdata"]
+    fact = fact_trips(by_day(green) if from_days else green, views["stg_yellow_tripdata"],
                       views["dim_zones"])
     path = storage.table_dir(table)
-    write_daily_partitioned(fact, path)
+    write_daily_partitioned(fact, path, laid_out=from_days)
     return publish_partitioned(spark, table, path)
 
 

@@ -357,7 +357,7 @@ def refresh_fact_days(spark: SparkSession, folder: str,
     files = current_files(before)
     swap_files(spark, src.raw, files.limit(0), files, storage, "start")
     trips = {s: spark.read.parquet(trip_table(storage, s)).drop("pickup_date") for s in SERVICES}
-    build_fact_table(spark, stage_models(spark, trips["green"], trips["yellow"], src.zones), storage)
+    build_fact_table(spark, stage_models(spark, trips["green"], trips["yellow"], src.zones), storage, from_days=True)
     run_refresh(spark, src.raw, src.manifest, src.zones, storage, source_file)
     return _no_partition(publish_partitioned(spark, "fact_trips", storage.table_dir("fact_trips"), emptied=True))
 

@@ -83,7 +83,7 @@ def with_pickup_date(df: DataFrame, ts_col: str = "pickup_datetime") -> DataFram
 
 def write_day_partitioned(df: DataFrame, path: str, ts_col: str = "pickup_datetime",
                           cluster_by: Sequence[str] = (), mode: str = "overwrite",
-                          dynamic: bool = False) -> None:
+                          dynamic: bool = False, laid_out: bool = False) -> None:
     """Write ``df`` partitioned by the calendar date of ``ts_col``.
 
     Rows are rebalanced on the date before the write: a hash exchange by day
@@ -91,25 +91,31 @@ def write_day_partitioned(df: DataFrame, path: str, ts_col: str = "pickup_dateti
     days are small, so a busy day is spread over several tasks, each task
     writes few days, and no sampling pass is needed.  Sorting within tasks
     stores rows clustered by ``cluster_by`` inside every day's files.
+    Rows that lie together by day already, ``laid_out``, aren't exchanged again.
     """
     keys = ["pickup_date", *cluster_by]
     dated = with_pickup_date(df, ts_col) if "pickup_date" not in df.columns else df
-    laid_out = dated.hint("rebalance", "pickup_date").sortWithinPartitions(*keys)
-    writer = laid_out.write.mode(mode)
+    rows = dated if laid_out else dated.hint("rebalance", "pickup_date")
+    writer = rows.sortWithinPartitions(*keys).write.mode(mode)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("pickup_date").parquet(path)
 
 
-def write_partitioned_clustered(df: DataFrame, path: str) -> None:
+def by_day(df: DataFrame, ts_col: str = "pickup_datetime") -> DataFrame:
+    """The rows, lying together by the calendar date of ``ts_col``, large days spread over several tasks."""
+    return with_pickup_date(df, ts_col).hint("rebalance", "pickup_date").drop("pickup_date")
+
+
+def write_partitioned_clustered(df: DataFrame, path: str, laid_out: bool = False) -> None:
     """Trip table layout: partitioned by pickup date, clustered by pickup
     month then pickup zone within each day."""
-    write_day_partitioned(df, path, cluster_by=("pickup_month", "PULocationID"))
+    write_day_partitioned(df, path, cluster_by=("pickup_month", "PULocationID"), laid_out=laid_out)
 
 
-def write_daily_partitioned(df: DataFrame, path: str) -> None:
+def write_daily_partitioned(df: DataFrame, path: str, laid_out: bool = False) -> None:
     """Rebuild a whole table partitioned by the day of ``pickup_datetime``."""
-    write_day_partitioned(df, path)
+    write_day_partitioned(df, path, laid_out=laid_out)
 
 
 def publish_partitioned(spark: SparkSession, name: str, path: str, emptied: bool = False) -> DataFrame:

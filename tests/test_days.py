@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from meterbook.operators.deliveries import current_rows
 from meterbook.operators.revenue import daily_zone_revenue
+from meterbook.plans import loads
 from meterbook.plans.days import rows_of_days, swap_files, trip_table
 from meterbook.plans.models import organise_trips
+from meterbook.plans.queries import Sources
 from meterbook.sources.storage import Storage
 from meterbook.streaming.live_tables import LiveDayTable, daily_revenue_builder
+from sample_data import data_folder
 
 MARCH = [dt.datetime(2023, 3, day, 9) for day in range(1, 8)]
 FAULT = dt.datetime(2041, 5, 5)
@@ -89,3 +92,14 @@ def test_a_stopped_step_goes_on_from_what_it_stored(spark, landed, scratch_dir,
     swap_files(spark, raw, manifest.where("file_id = 0"), manifest.where("file_id = 2"), storage, "next")
     expected = organise_trips(current_rows(raw["yellow"], manifest.where("file_id < 3"), service="yellow"), "yellow")
     assert rows(spark.read.parquet(trip_table(storage, "yellow")).select(*expected.columns)) == rows(expected)
+
+
+def test_only_green_trips_are_exchanged_for_a_fact_table_from_days(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(loads, "write_daily_partitioned", lambda fact, path, laid_out: written.append((fact, laid_out)))
+    monkeypatch.setattr(loads, "publish_partitioned", lambda *args: None)
+    src = Sources.read(spark, data_folder("sf0.001"))
+    views = loads.stage_models(spark, src.organised("green"), src.organised("yellow"), src.zones)
+    loads.build_fact_table(spark, views, Storage("unused"), from_days=True)
+    (fact, laid_out), = written
+    assert laid_out and fact._jdf.queryExecution().optimizedPlan().toString().count("RebalancePartitions") == 1
