@@ -19,8 +19,9 @@ from meterbook.functions.columns import pickup_date
 from meterbook.functions.schemas import SERVICES, raw_schema
 from meterbook.operators.conform import rename_timestamps
 from meterbook.operators.deliveries import attach_files
-from meterbook.plans.models import organise_trips
+from meterbook.plans.models import dim_zones, fact_trips, organise_trips, stg_green_tripdata, stg_yellow_tripdata
 from meterbook.sources.markers import list_markers, write_marker
+from meterbook.sources.shared import written
 from meterbook.sources.storage import Storage
 from meterbook.sources.tables import by_day, empty_days, has_files, overwrite_partitions, write_partitioned_clustered
 
@@ -64,6 +65,8 @@ def swap_files(spark: SparkSession, raw: Mapping[str, DataFrame], removed: DataF
     steps = storage.state_dir("trip_table_steps")
     done = list_markers(spark, steps)
     turn = sum(name.startswith("finished-") for name in done)
+    # Read from files, the lists have a known size, so that Spark sends short ones to the trips and leaves those in place.
+    removed, added = (written(files.select("source_file", "service"), "files") for files in (removed, added))
 
     def swap(service: str) -> set:
         old, new = (files.where(F.col("service") == service).select("source_file") for files in (removed, added))
@@ -102,3 +105,11 @@ def swap_files(spark: SparkSession, raw: Mapping[str, DataFrame], removed: DataF
 def fact_days(organised: Mapping[str, DataFrame]) -> set:
     """Pickup dates that the fact table has rows for: every yellow row is staged, green ones need a vendor."""
     return days_of([organised["yellow"], organised["green"].where(F.col("VendorID").isNotNull())])
+
+
+def facts_by_day(organised: Mapping[str, DataFrame], seed: DataFrame) -> DataFrame:
+    """Fact trips of organised rows that come from tables kept by day, lying together by day as well.
+
+    Yellow trips stay where they are.  Only the green ones, which deduplication scatters, are exchanged.
+    """
+    return fact_trips(by_day(stg_green_tripdata(organised["green"])), stg_yellow_tripdata(organised["yellow"]), dim_zones(seed))

@@ -27,7 +27,7 @@ from meterbook.operators.changes import replaced_files
 from meterbook.operators.deliveries import current_files, current_rows, manifest_as_of
 from meterbook.operators.quality import enforce, quality_report
 from meterbook.operators.revenue import daily_zone_revenue, monthly_zone_revenue
-from meterbook.plans.days import fact_days, rows_of_days, swap_files, trip_table
+from meterbook.plans.days import fact_days, facts_by_day, rows_of_days, swap_files, trip_table
 from meterbook.plans.models import (
     combined_trip_records, dim_zones, fact_trips, organise_trips, stg_green_tripdata,
     stg_yellow_tripdata,
@@ -429,8 +429,8 @@ def refresh_fact_days(spark: SparkSession, raw: Mapping[str, DataFrame], manifes
         swap_files(spark, raw, current_files(before).limit(0), current_files(before), storage, "start")
     days = swap_files(spark, raw, *replaced_files(before, after), storage, f"delivery-{entry['file_id']}")
     organised = {service: rows_of_days(spark, storage, service, days) for service in SERVICES}
-    fact = fact_trips(stg_green_tripdata(organised["green"]), stg_yellow_tripdata(organised["yellow"]), dim_zones(seed))
+    fact = facts_by_day(organised, seed)
     path = storage.table_dir("fact_trips")
-    overwrite_partitions(fact, path)
+    overwrite_partitions(fact, path, laid_out=True)
     empty_days(fact, path, days - fact_days(organised))
     return days

@@ -92,11 +92,12 @@ def write_day_partitioned(df: DataFrame, path: str, ts_col: str = "pickup_dateti
     writes few days, and no sampling pass is needed.  Sorting within tasks
     stores rows clustered by ``cluster_by`` inside every day's files.
     Rows that lie together by day already, ``laid_out``, aren't exchanged again.
+    The files are compressed with zstd, which halves the room that the hexadecimal keys of trips take.
     """
     keys = ["pickup_date", *cluster_by]
     dated = with_pickup_date(df, ts_col) if "pickup_date" not in df.columns else df
     rows = dated if laid_out else dated.hint("rebalance", "pickup_date")
-    writer = rows.sortWithinPartitions(*keys).write.mode(mode)
+    writer = rows.sortWithinPartitions(*keys).write.mode(mode).option("compression", "zstd")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("pickup_date").parquet(path)
@@ -148,9 +149,9 @@ def drop_day(spark: SparkSession, name: str, value: str) -> None:
 
 
 def overwrite_partitions(df: DataFrame, path: str, ts_col: str = "pickup_datetime",
-                         cluster_by: Sequence[str] = ()) -> None:
+                         cluster_by: Sequence[str] = (), laid_out: bool = False) -> None:
     """Replace only the days present in ``df``; other days keep their files."""
-    write_day_partitioned(df, path, ts_col, cluster_by, dynamic=True)
+    write_day_partitioned(df, path, ts_col, cluster_by, dynamic=True, laid_out=laid_out)
 
 
 def empty_days(template: DataFrame, path: str, days: Iterable) -> None:

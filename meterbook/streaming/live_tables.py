@@ -20,10 +20,8 @@ from pyspark.sql import types as T
 
 from meterbook.functions.schemas import SERVICES
 from meterbook.operators.changes import replaced_files
-from meterbook.plans.days import days_of, fact_days, rows_of_days, swap_files
-from meterbook.plans.models import (
-    combined_trip_records, dim_zones, fact_trips, stg_green_tripdata, stg_yellow_tripdata,
-)
+from meterbook.plans.days import days_of, fact_days, facts_by_day, rows_of_days, swap_files
+from meterbook.plans.models import combined_trip_records
 from meterbook.operators.revenue import daily_zone_revenue
 from meterbook.sources.storage import Storage
 from meterbook.sources.tables import (
@@ -41,11 +39,12 @@ MANIFEST_SCHEMA = T.StructType([
 class DayBuilder:
     """Builds the rows of a day-partitioned table from organised current rows
     of both services restricted to the touched days, and names the days the
-    built table has rows for without building it."""
+    built table has rows for without building it.  With ``laid_out`` the built
+    rows lie together by day already."""
 
     def __init__(self, build: Callable[[Mapping[str, DataFrame]], DataFrame],
-                 days: Callable[[Mapping[str, DataFrame]], set]):
-        self.build, self.days = build, days
+                 days: Callable[[Mapping[str, DataFrame]], set], laid_out: bool = False):
+        self.build, self.days, self.laid_out = build, days, laid_out
 
     def __call__(self, organised: Mapping[str, DataFrame]) -> DataFrame:
         return self.build(organised)
@@ -64,10 +63,7 @@ def fact_builder(seed: DataFrame) -> DayBuilder:
     """Fact trips over organised rows: stage, deduplicate green, join
     boroughs.  The dedup key holds the pickup time, so a day's survivors
     depend on that day's rows only."""
-    def build(organised: Mapping[str, DataFrame]) -> DataFrame:
-        return fact_trips(stg_green_tripdata(organised["green"]),
-                          stg_yellow_tripdata(organised["yellow"]), dim_zones(seed))
-    return DayBuilder(build, fact_days)
+    return DayBuilder(lambda organised: facts_by_day(organised, seed), fact_days, laid_out=True)
 
 
 class LiveDayTable:
@@ -102,7 +98,7 @@ class LiveDayTable:
         if days:
             organised = {s: rows_of_days(self.spark, self.trips, s, days) for s in SERVICES}
             rows = self.build(organised)
-            overwrite_partitions(rows, self.path, self.ts_col)
+            overwrite_partitions(rows, self.path, self.ts_col, laid_out=self.build.laid_out)
             empty_days(rows, self.path, days - self.build.days(organised))
         new.write.mode("overwrite").parquet(f"{self.ledger}/{step}")
         if self.name and has_files(self.spark, self.path):

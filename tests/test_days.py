@@ -103,3 +103,25 @@ def test_only_green_trips_are_exchanged_for_a_fact_table_from_days(spark, monkey
     loads.build_fact_table(spark, views, Storage("unused"), from_days=True)
     (fact, laid_out), = written
     assert laid_out and fact._jdf.queryExecution().optimizedPlan().toString().count("RebalancePartitions") == 1
+
+
+def test_only_green_trips_are_exchanged_once_the_tables_are_kept_by_day(spark, landed, scratch_dir, monkeypatch):
+    from meterbook.operators import deliveries
+    from meterbook.plans import days
+    raw, manifest = landed
+    plan_of = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    plans, attach = [], days.attach_files
+
+    def attached(*args, **options):
+        plans.append(plan_of(attach(*args, **options)))
+        return attach(*args, **options)
+
+    monkeypatch.setattr(deliveries, "PUSHED_PATHS", 0)
+    monkeypatch.setattr(days, "attach_files", attached)
+    storage = Storage(scratch_dir)
+    swap_files(spark, raw, manifest.limit(0), manifest, storage, "start")
+    joins = [p for p in plans if "Join" in p]
+    assert joins and all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in joins)
+    organised = {s: rows_of_days(spark, storage, s, [d.date() for d in MARCH]) for s in ("green", "yellow")}
+    plan = plan_of(days.facts_by_day(organised, Sources.read(spark, data_folder("sf0.001")).zones))
+    assert sum(" Exchange " in line for line in plan.splitlines()) == 2  # deduplication, and back to the days
