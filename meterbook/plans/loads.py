@@ -36,7 +36,7 @@ from meterbook.sources.landing import landed_month_files, read_files
 from meterbook.sources.markers import list_markers, write_marker
 from meterbook.sources.storage import Storage
 from meterbook.sources.tables import (
-    by_day, empty_days, has_files, materialize_table, materialize_view, overwrite_partitions,
+    by_day, empty_days, has_files, materialize_table, materialize_view, open_month_files, overwrite_partitions,
     publish_partitioned, read_history, register_external, replace_file_rows,
     write_daily_partitioned, write_month, write_partitioned_clustered,
 )
@@ -145,7 +145,7 @@ def organise_history(spark: SparkSession, raw: DataFrame, manifest: DataFrame, s
     """
     manifest = remaining_deliveries(spark, manifest, storage)
     months = load_months(manifest, service)
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+    with open_month_files(spark), ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         list(pool.map(lambda m: organise_month(spark, raw, manifest, service, m.year,
                                                m.month, storage), months))
     return months
@@ -216,7 +216,7 @@ def load_month(spark: SparkSession, raw: Mapping[str, DataFrame], manifest: Data
     touched, so it is left unchanged.
     """
     manifest = remaining_deliveries(spark, manifest, storage)
-    with ThreadPoolExecutor(max_workers=len(SERVICES)) as pool:
+    with open_month_files(spark), ThreadPoolExecutor(max_workers=len(SERVICES)) as pool:
         done = [pool.submit(organise_month, spark, raw[s], manifest, s, year, month, storage)
                 for s in SERVICES]
         for f in done:
@@ -238,7 +238,7 @@ def organise_landed_months(spark: SparkSession, folder: str, storage: Storage,
         write_month(rows, storage.month_dir(service, month.year, month.month))
         return service, month
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+    with open_month_files(spark), ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         return list(pool.map(organise, landed_month_files(spark, folder).items()))
 
 

@@ -8,7 +8,8 @@ folder followed by re-pointing the name.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,22 @@ from meterbook.functions.columns import file_name, pickup_date
 HISTORY_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
 
 
+@contextmanager
+def open_month_files(spark: SparkSession, most: int = 16) -> Iterator[None]:
+    """Lets the tasks that write month folders keep a file open for each of a few landed files.
+
+    Otherwise Spark sorts a task's rows by their file first and holds all of them in memory for that.
+    Tasks with rows of more files than ``most`` still sort.  The session's setting comes back at the end.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_month(df: DataFrame, month_dir: str) -> None:
     """Replace one load month's folder and leave every other month alone.
 

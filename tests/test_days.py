@@ -125,3 +125,15 @@ def test_only_green_trips_are_exchanged_once_the_tables_are_kept_by_day(spark, l
     organised = {s: rows_of_days(spark, storage, s, [d.date() for d in MARCH]) for s in ("green", "yellow")}
     plan = plan_of(days.facts_by_day(organised, Sources.read(spark, data_folder("sf0.001")).zones))
     assert sum(" Exchange " in line for line in plan.splitlines()) == 2  # deduplication, and back to the days
+
+
+def test_landed_months_are_written_without_a_sort(spark, scratch_dir, monkeypatch):
+    from meterbook.plans import loads
+    spark.sql(f"CREATE TABLE files_by_name (id LONG, file_name STRING) USING parquet PARTITIONED BY (file_name) LOCATION '{scratch_dir}/files_by_name'")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO files_by_name SELECT id, string(id) FROM range(3)").first()[0]
+    plans = []
+    monkeypatch.setattr(loads, "write_month", lambda rows, path: plans.append(plan()))
+    spark.read.parquet(f"{data_folder('sf0.001')}/green_tripdata.parquet").limit(5).drop("source_file").write.parquet(f"{scratch_dir}/raw/green/2023/01")
+    loads.organise_landed_months(spark, f"{scratch_dir}/raw", Storage(scratch_dir))
+    assert len(plans) == 1 and "Sort" not in plans[0] and "Sort" in plan()
+    spark.sql("DROP TABLE files_by_name")
